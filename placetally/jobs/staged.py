@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.plans import compare, staged
+from placetally.plans.warehouse import WAREHOUSE_CTE
 from placetally.session import fresh_folder
 from placetally.sources.tables import read_table
 from placetally.jobs.context import daily_rows, warehouse
@@ -48,3 +49,21 @@ def staged_feed_differences(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse(spark, folder)
     loaded = compare.fact_rows(w.table("cases"), w.table("deaths"))
     return compare.staged_feed_differences(loaded, compare.feed_fact_rows(daily_rows(spark, folder), w.table("counties")))
+
+
+# DuckDB SQL stating what the staged-line checks return, over the input tables.
+LATE_STAGED_RECORDS_SQL = WAREHOUSE_CTE + """SELECT file_name, line_no, statefips, countyfips, type, reportdate,
+  CAST(latest - reportdate AS INTEGER) AS lag_days
+FROM (SELECT a.*, max(reportdate) OVER (PARTITION BY file_name, statefips, countyfips, type ORDER BY line_no
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM daily_accepted a
+      WHERE EXISTS (SELECT 1 FROM counties k WHERE k.statefips = a.statefips AND k.countyfips = a.countyfips))
+WHERE latest > reportdate"""
+
+STAGED_KEY_CONFLICTS_SQL = WAREHOUSE_CTE + """SELECT CASE type WHEN 'c' THEN 'cases' ELSE 'deaths' END AS table_name,
+  statefips, countyfips, reportdate, count(*) AS record_count,
+  count(DISTINCT quantity) = 1 AND count(quantity) = count(*) AS quantities_agree
+FROM daily_accepted a
+WHERE type IN ('c', 'd')
+  AND EXISTS (SELECT 1 FROM counties k WHERE k.statefips = a.statefips AND k.countyfips = a.countyfips)
+GROUP BY ALL HAVING count(*) >= 2"""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placetally.operators.joins import align_facts, geography_dimension, join_dimension_to_fact
-from placetally.plans.warehouse import Warehouse
+from placetally.plans.warehouse import FEED_WAREHOUSE_CTE, WAREHOUSE_CTE, Warehouse
 
 KEYS = ["statefips", "countyfips"]
 FACT_COLUMNS = [
@@ -171,3 +171,71 @@ def census_without_mortality(census: DataFrame, mortality: DataFrame) -> DataFra
         .join(counts, KEYS, "left")
         .select(*KEYS, "pop2019", F.coalesce("mortality_rows", F.lit(0)).cast("long").alias("mortality_rows"))
     )
+
+
+# DuckDB SQL stating what the facts jobs return, over the input tables.
+_FACTS_TAIL = """,
+geo AS (
+  SELECT regionid, regionname, divisionid, divisionname, statefips, statecode, countyfips, countyname
+  FROM regions JOIN bridge USING (regionid) JOIN divisions USING (divisionid) JOIN states USING (statefips)
+  JOIN counties USING (statefips)),
+facts AS (
+  SELECT g.regionname, g.divisionname, g.statefips, g.statecode, g.countyfips, g.countyname, c.reportdate,
+         c.quantity AS cases, d.quantity AS deaths
+  FROM geo g JOIN cases c ON c.statefips = g.statefips AND c.countyfips = g.countyfips
+  JOIN deaths d ON d.statefips = c.statefips AND d.countyfips = c.countyfips AND d.reportdate = c.reportdate)
+"""
+FACTS_CTE = WAREHOUSE_CTE.rstrip() + _FACTS_TAIL
+COUNTY_DAILY_FACTS_FROM_FEEDS_SQL = FEED_WAREHOUSE_CTE.rstrip() + _FACTS_TAIL + "SELECT * FROM facts"
+
+COUNTY_GEOGRAPHY_DIMENSION_SQL = FACTS_CTE + "SELECT * FROM geo"
+COUNTY_DAILY_FACTS_SQL = FACTS_CTE + "SELECT * FROM facts"
+COUNTY_DAILY_FACTS_FULL_SQL = FACTS_CTE + """SELECT f.*, c.pop2019, c.annual_avg_all_deaths
+FROM facts f LEFT JOIN census c ON c.statefips = f.statefips AND c.countyfips = f.countyfips"""
+NATIONAL_DAILY_TOTALS_SQL = FACTS_CTE + """SELECT reportdate, CAST(sum(cases) AS BIGINT) AS cases,
+  CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS counties FROM facts GROUP BY reportdate"""
+STATE_DAILY_TOTALS_SQL = FACTS_CTE + """SELECT statefips, statecode, reportdate, CAST(sum(cases) AS BIGINT) AS cases,
+  CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS counties FROM facts GROUP BY statefips, statecode, reportdate"""
+REGION_DAILY_TOTALS_SQL = FACTS_CTE + """SELECT regionname, divisionname, reportdate, CAST(sum(cases) AS BIGINT) AS cases,
+  CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS counties FROM facts
+GROUP BY GROUPING SETS ((regionname, divisionname, reportdate), (regionname, reportdate))"""
+COUNTY_CUMULATIVE_TOTALS_SQL = FACTS_CTE + """SELECT statefips, countyfips, reportdate, cases, deaths,
+  CAST(sum(cases) OVER w AS BIGINT) AS cum_cases, CAST(sum(deaths) OVER w AS BIGINT) AS cum_deaths
+FROM facts WINDOW w AS (PARTITION BY statefips, countyfips ORDER BY reportdate
+                        RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+COUNTY_SEVEN_DAY_AVERAGE_SQL = FACTS_CTE + """SELECT f.statefips, f.countyfips, f.reportdate,
+  (SELECT sum(g.cases) FROM facts g WHERE g.statefips = f.statefips AND g.countyfips = f.countyfips
+     AND g.reportdate BETWEEN f.reportdate - 6 AND f.reportdate) / 7.0 AS avg_cases,
+  (SELECT sum(g.deaths) FROM facts g WHERE g.statefips = f.statefips AND g.countyfips = f.countyfips
+     AND g.reportdate BETWEEN f.reportdate - 6 AND f.reportdate) / 7.0 AS avg_deaths
+FROM facts f"""
+COUNTY_MONTHLY_TOTALS_SQL = FACTS_CTE + """SELECT statefips, countyfips, CAST(date_trunc('month', reportdate) AS DATE) AS month_start,
+  CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS days
+FROM facts GROUP BY ALL"""
+_PER_CAPITA = """per_capita AS (
+  SELECT t.statefips, t.countyfips, t.countyname, c.pop2019, t.total_cases, t.total_deaths,
+         CASE WHEN c.pop2019 <> 0 THEN t.total_cases * 100000.0 / c.pop2019 END AS cases_per_100k,
+         CASE WHEN c.pop2019 <> 0 THEN t.total_deaths * 100000.0 / c.pop2019 END AS deaths_per_100k
+  FROM (SELECT statefips, countyfips, max(countyname) AS countyname, CAST(sum(cases) AS BIGINT) AS total_cases,
+               CAST(sum(deaths) AS BIGINT) AS total_deaths FROM facts GROUP BY statefips, countyfips) t
+  JOIN census c ON c.statefips = t.statefips AND c.countyfips = t.countyfips)
+"""
+COUNTY_PER_CAPITA_TOTALS_SQL = FACTS_CTE.rstrip() + ",\n" + _PER_CAPITA + "SELECT * FROM per_capita"
+TOP_COUNTIES_BY_DEATH_RATE_SQL = FACTS_CTE.rstrip() + ",\n" + _PER_CAPITA + """SELECT * FROM (
+  SELECT statefips, CAST(row_number() OVER (PARTITION BY statefips ORDER BY deaths_per_100k DESC NULLS LAST, countyfips)
+         AS INTEGER) AS rank_in_state, countyfips, countyname, deaths_per_100k FROM per_capita) WHERE rank_in_state <= 10"""
+REPORTED_VS_ALL_CAUSE_DEATHS_SQL = FACTS_CTE + """SELECT y.statefips, y.countyfips, y.report_year, y.deaths,
+  c.annual_avg_all_deaths AS baseline,
+  CASE WHEN c.annual_avg_all_deaths <> 0 THEN y.deaths / c.annual_avg_all_deaths END AS ratio
+FROM (SELECT statefips, countyfips, CAST(year(reportdate) AS INTEGER) AS report_year, CAST(sum(deaths) AS BIGINT) AS deaths
+      FROM facts GROUP BY ALL) y
+JOIN census c ON c.statefips = y.statefips AND c.countyfips = y.countyfips
+WHERE c.annual_avg_all_deaths IS NOT NULL"""
+COUNTIES_WITHOUT_FACTS_SQL = FACTS_CTE + """SELECT DISTINCT g.statefips, g.countyfips, g.countyname,
+  EXISTS (SELECT 1 FROM cases c WHERE c.statefips = g.statefips AND c.countyfips = g.countyfips) AS in_cases,
+  EXISTS (SELECT 1 FROM deaths d WHERE d.statefips = g.statefips AND d.countyfips = g.countyfips) AS in_deaths
+FROM geo g
+WHERE NOT EXISTS (SELECT 1 FROM facts f WHERE f.statefips = g.statefips AND f.countyfips = g.countyfips)"""
+CENSUS_WITHOUT_MORTALITY_SQL = FACTS_CTE + """SELECT c.statefips, c.countyfips, c.pop2019,
+  (SELECT count(*) FROM mortality m WHERE m.statefips = c.statefips AND m.countyfips = c.countyfips) AS mortality_rows
+FROM census c WHERE c.annual_avg_all_deaths IS NULL"""

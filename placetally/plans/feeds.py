@@ -24,9 +24,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from placetally.functions import sql_text as _S
 from placetally.functions.dates import parse_date_labels
 from placetally.functions.strings import zero_pad
 from placetally.operators.joins import anti_join_known_keys, semi_join_known_keys
+from placetally.plans.geography import (
+    COUNTY_GEOGRAPHY_CTE,
+    SHEET_LEVELS_CTE,
+    STATE_GEOGRAPHY_CTE,
+    STATE_ROWS_CTE,
+)
 from placetally.operators.projection import rename_by_position, tag_measure
 from placetally.operators.series import (
     array_of,
@@ -261,3 +268,71 @@ def feed_daily_facts(daily: DataFrame, county_geography: DataFrame, state_geogra
             "reportdate", "cases", "deaths",
         )
     )
+
+
+# DuckDB SQL stating what the feed jobs return, over the input tables. Rows
+# are told apart by their position in the feed; the running totals are
+# differenced with lag() in column (here: date) order.
+def daily_counts_cte(table: str, tag: str) -> str:
+    state = _S.pad("coalesce(CAST(f.state_fips AS VARCHAR), '')", 2)
+    county = _S.pad("coalesce(CAST(f.county_fips AS VARCHAR), '')", 5)
+    return f"""{tag}_f AS MATERIALIZED (SELECT row_number() OVER () AS rid, * FROM {table}),
+{tag}_cells AS MATERIALIZED (
+  SELECT rid, header, v, {_S.feed_date("header")} AS reportdate
+  FROM (UNPIVOT {tag}_f ON COLUMNS('^d_') INTO NAME header VALUE v)),
+{tag}_width AS (SELECT count(DISTINCT header) AS n FROM {tag}_cells),
+{tag}_good AS (
+  SELECT rid FROM {tag}_cells GROUP BY rid HAVING count(*) = (SELECT n FROM {tag}_width)),
+{tag}_daily AS (
+  SELECT {state} AS statefips, {county} AS countyfips, c.reportdate,
+         CAST(c.v - coalesce(lag(c.v) OVER (PARTITION BY c.rid ORDER BY c.reportdate), 0) AS BIGINT) AS quantity,
+         '{tag}' AS type
+  FROM {tag}_cells c JOIN {tag}_good USING (rid) JOIN {tag}_f f USING (rid)
+  WHERE f.county_name IS NOT NULL AND f.state IS NOT NULL)"""
+
+
+DAILY_CTE = (
+    daily_counts_cte("cases_feed", "c") + ",\n" + daily_counts_cte("deaths_feed", "d")
+    + ",\ndaily AS (SELECT * FROM c_daily UNION ALL SELECT * FROM d_daily)"
+)
+
+DAILY_COUNTS_SQL = f"WITH {daily_counts_cte('cases_feed', 'c')}\nSELECT * FROM c_daily"
+
+INGEST_FEEDS_SQL = f"WITH {DAILY_CTE}\nSELECT * FROM daily"
+
+NEGATIVE_DAILY_CORRECTIONS_SQL = f"WITH {DAILY_CTE}\nSELECT * FROM daily WHERE quantity < 0"
+
+FEED_STATE_DAILY_TOTALS_SQL = f"WITH {DAILY_CTE}\n" + """SELECT statefips, reportdate,
+  CAST(sum(CASE WHEN type = 'c' THEN quantity END) AS BIGINT) AS cases,
+  CAST(sum(CASE WHEN type = 'd' THEN quantity END) AS BIGINT) AS deaths,
+  CAST(sum(CASE WHEN type = 'c' AND countyfips = '00000' THEN quantity END) AS BIGINT) AS unallocated_cases,
+  CAST(sum(CASE WHEN type = 'd' AND countyfips = '00000' THEN quantity END) AS BIGINT) AS unallocated_deaths
+FROM daily GROUP BY statefips, reportdate"""
+
+
+def _with_geography(cte: str) -> str:
+    return f"WITH {cte},\n{COUNTY_GEOGRAPHY_CTE}\n"
+
+
+UNKNOWN_FEED_COUNTIES_SQL = _with_geography(DAILY_CTE) + """SELECT type, statefips, countyfips, count(*) AS days,
+  CAST(sum(quantity) AS BIGINT) AS total
+FROM daily d
+WHERE NOT EXISTS (SELECT 1 FROM county_geography g WHERE g.statefips IS NOT DISTINCT FROM d.statefips
+                  AND g.countyfips IS NOT DISTINCT FROM d.countyfips)
+GROUP BY type, statefips, countyfips"""
+
+ONE_FEED_COUNTY_DAYS_SQL = _with_geography(DAILY_CTE) + """SELECT statefips, countyfips, reportdate,
+  CASE WHEN bool_or(type = 'c') THEN 'c' ELSE 'd' END AS present_in
+FROM daily d
+WHERE EXISTS (SELECT 1 FROM county_geography g WHERE g.statefips = d.statefips AND g.countyfips = d.countyfips)
+GROUP BY statefips, countyfips, reportdate
+HAVING bool_or(type = 'c') <> bool_or(type = 'd')"""
+
+FEED_DAILY_FACTS_SQL = (
+    f"WITH {DAILY_CTE},\n{COUNTY_GEOGRAPHY_CTE},\n{STATE_ROWS_CTE},\n{SHEET_LEVELS_CTE},\n{STATE_GEOGRAPHY_CTE}\n"
+    + """SELECT s.regionname, s.divisionname, g.statefips, s.statecode, g.countyfips, g.countyname, c.reportdate,
+  c.quantity AS cases, d.quantity AS deaths
+FROM county_geography g JOIN state_geography s ON s.statefips = g.statefips
+JOIN daily c ON c.type = 'c' AND c.statefips = g.statefips AND c.countyfips = g.countyfips
+JOIN daily d ON d.type = 'd' AND d.statefips = c.statefips AND d.countyfips = c.countyfips AND d.reportdate = c.reportdate"""
+)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placetally.functions import sql_text as _S
 from placetally.functions.strings import clean_county_name, compose_fips, strip_label, zero_pad
 from placetally.operators.aggregates import build_lookup_table
 from placetally.operators.joins import anti_join_known_keys, flatten_hierarchy, null_safe_on, strict_lookup
@@ -179,3 +180,74 @@ def build_population(estimates: DataFrame) -> DataFrame:
 def unknown_population_counties(population: DataFrame, county_geography: DataFrame) -> DataFrame:
     """Population rows of counties the geography does not list."""
     return anti_join_known_keys(population, county_geography, ["statefips", "countyfips"])
+
+
+# DuckDB SQL stating what the geography jobs return, over the input tables.
+
+STATE_ROWS_CTE = """state_rows AS (
+  SELECT row_no, TRY_CAST(a AS BIGINT) AS region, TRY_CAST(b AS BIGINT) AS division, c AS statefips, d AS name,
+         CASE WHEN TRY_CAST(b AS BIGINT) = 0 THEN 'region'
+              WHEN TRY_CAST(b AS BIGINT) > 0 AND c IS NOT DISTINCT FROM '00' THEN 'division'
+              WHEN TRY_CAST(b AS BIGINT) > 0 THEN 'state' END AS kind
+  FROM state_sheet
+  WHERE row_no >= 7 AND TRY_CAST(a AS BIGINT) IS NOT NULL AND TRY_CAST(b AS BIGINT) IS NOT NULL)"""
+
+SHEET_LEVELS_CTE = f"""sheet_regions AS (
+  SELECT region, {_S.title(_S.strip(_S.before('name', 'Region')))} AS regionname FROM state_rows WHERE kind = 'region'),
+sheet_divisions AS (
+  SELECT region, division, {_S.title(_S.strip(_S.before('name', 'Division')))} AS divisionname
+  FROM state_rows WHERE kind = 'division'),
+sheet_states AS (
+  SELECT s.row_no, s.region, s.division, s.statefips, s.name AS statename, k.statecode
+  FROM state_rows s LEFT JOIN state_codes k ON k.statename = s.name WHERE s.kind = 'state')"""
+
+STATE_GEOGRAPHY_CTE = """state_geography AS (
+  SELECT region, regionname, division, divisionname, statefips, statename, statecode
+  FROM sheet_regions JOIN sheet_divisions USING (region) JOIN sheet_states USING (region, division))"""
+
+COUNTY_GEOGRAPHY_CTE = f"""county_rows AS (
+  SELECT row_no, {_S.pad('b', 2)} AS statefips, {_S.pad('b', 2)} || {_S.pad('c', 3)} AS countyfips,
+         {_S.county_name('g')} AS countyname
+  FROM county_sheet
+  WHERE row_no >= 6 AND TRY_CAST(a AS BIGINT) = 50 AND {_S.pad('b', 2)} IS DISTINCT FROM '72'),
+county_geography AS (SELECT statefips, countyfips, countyname FROM county_rows)"""
+
+POPULATION_CTE = """population AS (
+  SELECT STATE AS statefips, STATE || COUNTY AS countyfips, CAST(CENSUS2010POP AS BIGINT) AS pop2010,
+         CAST(POPESTIMATE2019 AS BIGINT) AS pop2019
+  FROM population_estimates WHERE SUMLEV = '050')"""
+
+_GEO = f"WITH {STATE_ROWS_CTE},\n{SHEET_LEVELS_CTE},\n{STATE_GEOGRAPHY_CTE}\n"
+
+STATE_GEOGRAPHY_SQL = _GEO + "SELECT * FROM state_geography"
+
+STATE_LOOKUP_SQL = _GEO + (
+    "SELECT statefips, arg_max(statecode, row_no) AS statecode FROM sheet_states GROUP BY statefips"
+)
+
+COUNTY_GEOGRAPHY_SQL = f"WITH {COUNTY_GEOGRAPHY_CTE}\nSELECT * FROM county_geography"
+
+COUNTY_LOOKUP_SQL = f"WITH {COUNTY_GEOGRAPHY_CTE}\n" + (
+    "SELECT countyfips, arg_max(countyname, row_no) AS countyname FROM county_rows GROUP BY countyfips"
+)
+
+POPULATION_SQL = f"WITH {POPULATION_CTE}\nSELECT * FROM population"
+
+UNKNOWN_POPULATION_COUNTIES_SQL = f"WITH {POPULATION_CTE},\n{COUNTY_GEOGRAPHY_CTE}\n" + """SELECT p.* FROM population p
+WHERE NOT EXISTS (SELECT 1 FROM county_geography g
+                  WHERE g.statefips IS NOT DISTINCT FROM p.statefips AND g.countyfips IS NOT DISTINCT FROM p.countyfips)"""
+
+ORPHAN_HIERARCHY_ROWS_SQL = f"WITH {STATE_ROWS_CTE},\n{SHEET_LEVELS_CTE},\n" + """matched AS (
+  SELECT region, division, statefips FROM sheet_regions JOIN sheet_divisions USING (region) JOIN sheet_states USING (region, division))
+SELECT row_no, kind, region, division, name FROM state_rows r
+WHERE (kind = 'region' AND NOT EXISTS (SELECT 1 FROM matched m WHERE m.region = r.region))
+   OR (kind = 'division' AND NOT EXISTS (SELECT 1 FROM matched m WHERE m.region = r.region AND m.division = r.division))
+   OR (kind = 'state' AND NOT EXISTS (SELECT 1 FROM matched m WHERE m.region = r.region AND m.division = r.division
+                                      AND m.statefips IS NOT DISTINCT FROM r.statefips))"""
+
+DIMENSION_KEY_CONFLICTS_SQL = _GEO + """, dims AS (
+  SELECT 'region' AS dimension, CAST(region AS VARCHAR) AS key_value, to_json({'regionname': regionname}) AS v FROM state_geography
+  UNION ALL SELECT 'division', CAST(division AS VARCHAR), to_json({'divisionname': divisionname}) FROM state_geography
+  UNION ALL SELECT 'state', statefips, to_json({'statecode': statecode, 'statename': statename}) FROM state_geography
+  UNION ALL SELECT 'bridge', statefips, to_json({'region': region, 'division': division}) FROM state_geography)
+SELECT dimension, key_value, count(DISTINCT v) AS value_count FROM dims GROUP BY dimension, key_value HAVING count(DISTINCT v) >= 2"""

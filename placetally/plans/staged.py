@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from placetally.functions import sql_text as _S
 from placetally.operators.joins import semi_join_known_keys
 from placetally.schemas import DAILY
 from placetally.sources.staged import accepted_records, classify_lines, rejected_lines
@@ -92,3 +93,37 @@ def staged_key_conflicts(records: DataFrame, counties: DataFrame) -> DataFrame:
             ),
         )
     )
+
+
+# DuckDB SQL stating what the staged daily jobs return, over the input tables.
+def _field(i: int) -> str:
+    return _S.csv_field("raw_line", i)
+
+
+DAILY_CLASSIFIED_CTE = f"""daily_fields AS (
+  SELECT file_name, line_no, raw_line, {_field(1)} AS f1, {_field(2)} AS f2, {_field(3)} AS f3,
+         {_field(4)} AS f4, {_field(5)} AS f5
+  FROM staged_daily WHERE line_no > 1),
+daily_classified AS (
+  SELECT file_name, line_no, raw_line, f1 AS statefips, f2 AS countyfips, {_S.iso_date('f3')} AS reportdate,
+         {_S.whole('f4')} AS quantity, f5 AS type,
+         CASE WHEN f1 IS NULL AND f2 IS NULL AND f3 IS NULL AND f4 IS NULL AND f5 IS NULL THEN 'all_null'
+              WHEN length(f1) > 2 THEN 'statefips_length'
+              WHEN length(f2) > 5 THEN 'countyfips_length'
+              WHEN f3 IS NOT NULL AND {_S.iso_date('f3')} IS NULL THEN 'reportdate'
+              WHEN f4 IS NOT NULL AND {_S.whole('f4')} IS NULL THEN 'quantity'
+              WHEN length(f5) > 1 THEN 'type_length' END AS reason
+  FROM daily_fields),
+daily_accepted AS (
+  SELECT file_name, line_no, statefips, countyfips, reportdate, quantity, type FROM daily_classified WHERE reason IS NULL)"""
+
+SCAN_STAGED_DAILY_SQL = f"WITH {DAILY_CLASSIFIED_CTE}\nSELECT * FROM daily_accepted"
+
+QUARANTINE_STAGED_REJECTS_SQL = (
+    f"WITH {DAILY_CLASSIFIED_CTE}\nSELECT file_name, line_no, raw_line, reason FROM daily_classified WHERE reason IS NOT NULL"
+)
+
+REJECT_COUNTS_SQL = f"WITH {DAILY_CLASSIFIED_CTE}\n" + """SELECT file_name, reason, rejected, lines FROM (
+  SELECT file_name, reason, count(*) AS rejected,
+         CAST(sum(count(*)) OVER (PARTITION BY file_name) AS BIGINT) AS lines
+  FROM daily_classified GROUP BY file_name, reason) WHERE reason IS NOT NULL"""

@@ -33,6 +33,15 @@ from placetally.operators.aggregates import annual_average, distinct_dimension
 from placetally.operators.joins import semi_join_known_keys, update_from_aggregate
 from placetally.operators.projection import route_by_measure
 from placetally.operators.quality import check_columns, check_primary_key, first_violation
+from placetally.plans.geography import (
+    COUNTY_GEOGRAPHY_CTE,
+    POPULATION_CTE,
+    SHEET_LEVELS_CTE,
+    STATE_GEOGRAPHY_CTE,
+    STATE_ROWS_CTE,
+)
+from placetally.plans.feeds import DAILY_CTE
+from placetally.plans.staged import DAILY_CLASSIFIED_CTE
 from placetally.schemas import TableSpec
 from placetally.sources import store
 from placetally.sources.staged import accepted_records, classify_lines, rejected_lines
@@ -331,3 +340,94 @@ def resume_data_load(spark: SparkSession, root: str, inputs: StagedInputs,
     runs = store.list_names(spark, f"{root.rstrip('/')}/_runs")
     run_id = pending[-1] if pending else (runs[-1] if runs else None)
     return run_data_load(spark, root, inputs, run_id=run_id, loaddate=loaddate)
+
+
+# DuckDB SQL stating what the warehouse holds after a full refresh, over the
+# input tables: each staged file as it reads back, each table's rows, and the
+# table left empty when its checks fail.
+def _checked_cte(spec: TableSpec, rows: str, extra: str = "TRUE") -> str:
+    key_null = " OR ".join(f"{k} IS NULL" for k in spec.key)
+    bad = [f"{c.name} IS NULL" for c in spec.columns if not c.nullable]
+    bad += [f"length({c.name}) > {c.max_chars}" for c in spec.columns if c.max_chars and c.type == "string"]
+    return f"""{spec.name}_ok AS (
+  SELECT NOT EXISTS (SELECT 1 FROM {rows} GROUP BY {', '.join(spec.key)} HAVING count(*) > 1 OR {key_null})
+     AND NOT EXISTS (SELECT 1 FROM {rows} WHERE {' OR '.join(bad)}) AS ok),
+{spec.name} AS (SELECT * FROM {rows} WHERE (SELECT ok FROM {spec.name}_ok) AND {extra})"""
+
+
+def _staged_cte(name: str, source: str, layout: schemas.StagedLayout, only_if: str = "TRUE") -> str:
+    """A staged file as the load reads it back: empty text is null, and rows
+    that are all null or over a limit are rejected."""
+    cols = []
+    for f in layout.fields:
+        cols.append(f"NULLIF({f.name}, '') AS {f.name}" if f.kind == "text" else f.name)
+    all_null = " AND ".join(f"{f.name} IS NULL" for f in layout.fields)
+    limits = " AND ".join(
+        f"coalesce(length({f.name}), 0) <= {f.max_chars}" for f in layout.fields if f.kind == "text"
+    )
+    return f"""{name} AS (
+  SELECT * FROM (SELECT {', '.join(cols)} FROM {source} WHERE {only_if})
+  WHERE NOT ({all_null}) AND {limits})"""
+
+
+def _warehouse_cte(daily_source: str = DAILY_CLASSIFIED_CTE) -> str:
+    """The refreshed tables as CTEs; ``daily_source`` defines
+    ``daily_accepted``, the accepted staged daily records."""
+    known = "EXISTS (SELECT 1 FROM counties k WHERE k.statefips = a.statefips AND k.countyfips = a.countyfips)"
+    parts = [
+        STATE_ROWS_CTE, SHEET_LEVELS_CTE, STATE_GEOGRAPHY_CTE, COUNTY_GEOGRAPHY_CTE, POPULATION_CTE,
+        daily_source,
+        _staged_cte(
+            "staged_state", "state_geography", schemas.STATE_GEOGRAPHY,
+            "NOT EXISTS (SELECT 1 FROM sheet_states WHERE statecode IS NULL)",
+        ),
+        _staged_cte("staged_county", "county_geography", schemas.COUNTY_GEOGRAPHY),
+        _staged_cte("staged_population", "population", schemas.POPULATION),
+        "regions_rows AS (SELECT DISTINCT region AS regionid, regionname FROM staged_state)",
+        _checked_cte(schemas.REGIONS, "regions_rows"),
+        "divisions_rows AS (SELECT DISTINCT division AS divisionid, divisionname FROM staged_state)",
+        _checked_cte(schemas.DIVISIONS, "divisions_rows"),
+        "states_rows AS (SELECT DISTINCT statefips, statecode, statename FROM staged_state)",
+        _checked_cte(schemas.STATES, "states_rows"),
+        _checked_cte(schemas.COUNTIES, "staged_county"),
+        "bridge_rows AS (SELECT DISTINCT region AS regionid, division AS divisionid, statefips FROM staged_state)",
+        _checked_cte(schemas.BRIDGE, "bridge_rows"),
+        f"""cases_rows AS (SELECT a.statefips, a.countyfips, a.reportdate, a.quantity FROM daily_accepted a
+  WHERE a.type = 'c' AND {known})""",
+        _checked_cte(schemas.CASES, "cases_rows"),
+        f"""deaths_rows AS (SELECT a.statefips, a.countyfips, a.reportdate, a.quantity FROM daily_accepted a
+  WHERE a.type = 'd' AND {known})""",
+        _checked_cte(schemas.DEATHS, "deaths_rows", "(SELECT ok FROM cases_ok)"),
+        f"""census_rows AS (SELECT a.statefips, a.countyfips, a.pop2010, a.pop2019, CAST(NULL AS DOUBLE) AS annual_avg_all_deaths
+  FROM staged_population a WHERE {known})""",
+        _checked_cte(schemas.CENSUS, "census_rows").replace("census AS (", "census_loaded AS ("),
+        """census AS (
+  SELECT c.statefips, c.countyfips, c.pop2010, c.pop2019,
+         (SELECT sum(m.deaths) / 4.0 FROM mortality m
+          WHERE m.statefips = c.statefips AND m.countyfips = c.countyfips) AS annual_avg_all_deaths
+  FROM census_loaded c)""",
+    ]
+    return "WITH " + ",\n".join(parts) + "\n"
+
+
+WAREHOUSE_CTE = _warehouse_cte()
+
+# The warehouse refreshed from the daily files of both wide feeds instead of
+# the landed staged files: feed rows whose padded codes fit the staged limits.
+FEED_WAREHOUSE_CTE = _warehouse_cte(
+    DAILY_CTE + """,
+daily_accepted AS (
+  SELECT statefips, countyfips, reportdate, quantity, type FROM daily
+  WHERE length(statefips) <= 2 AND length(countyfips) <= 5)"""
+)
+
+LOAD_REGIONS_SQL = WAREHOUSE_CTE + "SELECT * FROM regions"
+LOAD_DIVISIONS_SQL = WAREHOUSE_CTE + "SELECT * FROM divisions"
+LOAD_STATES_SQL = WAREHOUSE_CTE + "SELECT * FROM states"
+LOAD_COUNTIES_SQL = WAREHOUSE_CTE + "SELECT * FROM counties"
+LOAD_BRIDGE_SQL = WAREHOUSE_CTE + "SELECT * FROM bridge"
+LOAD_CASES_DEATHS_SQL = WAREHOUSE_CTE + (
+    "SELECT 'cases' AS table_name, * FROM cases UNION ALL SELECT 'deaths' AS table_name, * FROM deaths"
+)
+LOAD_POPULATION_SQL = WAREHOUSE_CTE + "SELECT * FROM census_loaded"
+UPDATE_AVERAGE_DEATHS_SQL = WAREHOUSE_CTE + "SELECT * FROM census"
