@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re as _re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +39,29 @@ def stamp_load_time(at: _dt.datetime | None = None) -> Column:
     """The load time stamped on fact rows and log entries: a fixed literal so
     that every row of one table write carries the same value."""
     return F.lit(at or _dt.datetime.now()).cast("timestamp")
+
+
+def parse_header(header: str) -> _dt.date | None:
+    """The date of one feed column header, by the rules of
+    ``parse_date_labels``; for reading a feed's schema on the driver."""
+    m = _re.fullmatch(r"d_([0-9]{1,2})_([0-9]{1,2})_([0-9]{2})", header)
+    candidates = []
+    if m:
+        candidates.append((2000 + int(m.group(3)), int(m.group(1)), int(m.group(2))))
+    elif not header.startswith("d_"):
+        for pattern, order in (
+            (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})", "mdy2"),
+            (r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})", "mdy"),
+            (r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "ymd"),
+        ):
+            p = _re.fullmatch(pattern, header)
+            if p:
+                a, b, c = (int(g) for g in p.groups())
+                candidates.append({"mdy2": (2000 + c, a, b), "mdy": (c, a, b), "ymd": (a, b, c)}[order])
+                break
+    for year, month, day in candidates:
+        try:
+            return _dt.date(year, month, day)
+        except ValueError:
+            return None
+    return None

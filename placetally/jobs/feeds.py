@@ -20,8 +20,12 @@ def _each_feed(spark: SparkSession, folder: str, build) -> DataFrame:
 def build_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily increments of the case feed, tagged ``c``; writes the daily file."""
     rows = feeds.daily_counts(spark, read_table(spark, folder, "cases_feed"), "cases")
-    write_staged(spark, folder, "daily-cases", rows)
-    return rows
+    return _read_daily(spark, [write_staged(spark, folder, "daily-cases", rows)])
+
+
+def _read_daily(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Written daily files read back as one typed table."""
+    return spark.read.schema(DAILY.schema).option("header", True).option("escape", '"').csv(paths)
 
 
 def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +35,7 @@ def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
         write_staged(spark, folder, f"daily-{label}", feeds.daily_counts(spark, read_table(spark, folder, table), label))
         for table, label in FEEDS
     ]
-    return spark.read.schema(DAILY.schema).option("header", True).option("escape", '"').csv(paths)
+    return _read_daily(spark, paths)
 
 
 def incomplete_feed_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from placetally.functions import sql_text as _S
-from placetally.functions.dates import parse_date_labels
+from placetally.functions.dates import parse_date_labels, parse_header
 from placetally.functions.strings import zero_pad
 from placetally.operators.joins import anti_join_known_keys, semi_join_known_keys
 from placetally.plans.geography import (
@@ -111,9 +111,8 @@ def prepare_feed(spark: SparkSession, feed: DataFrame, check_headers: bool = Tru
     frame = rename_by_position(feed, ID_COLUMNS)
     date_columns = frame.columns[len(ID_COLUMNS):]
     kept = non_empty_columns(frame, date_columns)
-    parsed = header_frame(spark, kept).orderBy("ordinal").collect() if kept else []
-    dates = [r["reportdate"] for r in parsed]
-    bad = [r["header"] for r in parsed if r["reportdate"] is None]
+    dates = [parse_header(h) for h in kept]
+    bad = [h for h, d in zip(kept, dates) if d is None]
     if bad and check_headers:
         raise ValueError(f"unreadable date headers: {bad[:5]}{' ...' if len(bad) > 5 else ''}")
     return PreparedFeed(frame, date_columns, kept, dates)

@@ -113,25 +113,31 @@ class Warehouse:
 
     @staticmethod
     def _first_problem(written: DataFrame, spec: TableSpec) -> tuple[str, str] | None:
-        duplicate = first_violation(check_primary_key(written, spec.key, spec.name))
-        if duplicate:
-            d = duplicate[0]
+        """The first key, null or length violation of a written table, found
+        in one job over its key and limited columns."""
+        keys = check_primary_key(written, spec.key, spec.name).select(
+            F.lit("key").alias("kind"), F.lit(None).cast("string").alias("column_name"), "key_value",
+            F.col("row_count").cast("int").alias("n"),
+        )
+        cols = check_columns(written, spec).select(
+            F.col("problem").alias("kind"), "column_name", "key_value", F.col("value_chars").alias("n"),
+        )
+        found = first_violation(keys.unionByName(cols))
+        if not found:
+            return None
+        v = found[0]
+        if v["kind"] == "key":
             return (
                 "PRIMARY_KEY_VIOLATION",
-                f"{spec.name}: key ({', '.join(spec.key)}) = '{d['key_value']}' "
-                f"is held by {d['row_count']} rows or has a null part",
+                f"{spec.name}: key ({', '.join(spec.key)}) = '{v['key_value']}' "
+                f"is held by {v['n']} rows or has a null part",
             )
-        bad = first_violation(check_columns(written, spec))
-        if bad:
-            b = bad[0]
-            if b["problem"] == "null":
-                return ("NOT_NULL_VIOLATION", f"{spec.name}.{b['column_name']} is null (key '{b['key_value']}')")
-            return (
-                "VALUE_TOO_LONG",
-                f"{spec.name}.{b['column_name']} has {b['value_chars']} characters, over the limit "
-                f"(key '{b['key_value']}')",
-            )
-        return None
+        if v["kind"] == "null":
+            return ("NOT_NULL_VIOLATION", f"{spec.name}.{v['column_name']} is null (key '{v['key_value']}')")
+        return (
+            "VALUE_TOO_LONG",
+            f"{spec.name}.{v['column_name']} has {v['n']} characters, over the limit (key '{v['key_value']}')",
+        )
 
     # error log: one small Parquet folder per run and step, written once
 
@@ -201,21 +207,23 @@ def load_cases_deaths(w: Warehouse, inputs: StagedInputs, loaddate: _dt.datetime
     The lines are parsed once into a scratch Parquet table (which also cuts
     the lineage back to the text files); rejects go to the quarantine table;
     each fact table then reads only its own type from the scratch table.
-    Both tables are emptied first: a failed cases load leaves deaths unloaded.
+    A failed cases load leaves the deaths table empty as well.
     """
     lines = _require(inputs.daily, "daily")
     scratch = w.scratch("daily_classified")
     classify_lines(lines, schemas.DAILY).write.parquet(scratch)
     classified = w.spark.read.parquet(scratch)
     w.tables.replace("daily_rejects", rejected_lines(classified))
-    w.empty("cases")
-    w.empty("deaths")
     accepted = accepted_records(classified, schemas.DAILY)
     known = semi_join_known_keys(accepted, w.table("counties"), KEYS)
     cases, deaths = route_by_measure(known)
     stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
     facts = ["statefips", "countyfips", "reportdate", "quantity"]
-    written = w.publish("cases", cases.select(*facts, stamp))
+    try:
+        written = w.publish("cases", cases.select(*facts, stamp))
+    except StepFailure:
+        w.empty("deaths")
+        raise
     stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
     return written + w.publish("deaths", deaths.select(*facts, stamp))
 
