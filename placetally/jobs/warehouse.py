@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placetally.plans import warehouse as plan
-from placetally.plans.compare import fact_rows
+from placetally.plans.compare import fact_rows, feed_fact_rows
+from placetally.plans.compare import upsert_daily_facts as upsert_daily_facts_into
+from placetally.plans.feeds import DAILY_CTE
 from placetally.jobs import context
 
 
@@ -67,5 +69,35 @@ def resume_data_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(results.collect(), results.schema)
 
 
-def _facts_of(w: plan.Warehouse) -> DataFrame:
+def upsert_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the daily counts of the wide feeds (known counties only) into the
+    cases and deaths tables loaded from the staged files, in a private
+    warehouse; returns every row of both tables afterwards."""
+    w = _step(spark, folder, "load_counties", "load_cases_deaths")
+    source = feed_fact_rows(context.daily_rows(spark, folder), w.table("counties"))
+    upsert_daily_facts_into(w, source)
     return fact_rows(w.table("cases"), w.table("deaths"))
+
+
+# DuckDB SQL stating what the merge returns, over the input tables.
+UPSERT_DAILY_FACTS_SQL = plan.WAREHOUSE_CTE.rstrip() + ",\n" + DAILY_CTE + """,
+source AS (
+  SELECT DISTINCT CASE a.type WHEN 'c' THEN 'cases' ELSE 'deaths' END AS table_name,
+         a.statefips, a.countyfips, a.reportdate, a.quantity
+  FROM daily a
+  WHERE a.type IN ('c', 'd')
+    AND EXISTS (SELECT 1 FROM counties k WHERE k.statefips = a.statefips AND k.countyfips = a.countyfips)),
+conflict AS (
+  SELECT EXISTS (SELECT 1 FROM source GROUP BY table_name, statefips, countyfips, reportdate HAVING count(*) > 1) AS yes),
+target AS (
+  SELECT 'cases' AS table_name, statefips, countyfips, reportdate, quantity FROM cases
+  UNION ALL SELECT 'deaths', statefips, countyfips, reportdate, quantity FROM deaths)
+SELECT coalesce(s.table_name, t.table_name) AS table_name, coalesce(s.statefips, t.statefips) AS statefips,
+       coalesce(s.countyfips, t.countyfips) AS countyfips, coalesce(s.reportdate, t.reportdate) AS reportdate,
+       coalesce(s.quantity, t.quantity) AS quantity
+FROM target t FULL OUTER JOIN source s
+  ON s.table_name = t.table_name AND s.statefips = t.statefips AND s.countyfips = t.countyfips
+ AND s.reportdate = t.reportdate
+WHERE NOT (SELECT yes FROM conflict)
+UNION ALL
+SELECT * FROM target WHERE (SELECT yes FROM conflict)"""

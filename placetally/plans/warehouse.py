@@ -437,5 +437,7 @@ LOAD_BRIDGE_SQL = WAREHOUSE_CTE + "SELECT * FROM bridge"
 LOAD_CASES_DEATHS_SQL = WAREHOUSE_CTE + (
     "SELECT 'cases' AS table_name, * FROM cases UNION ALL SELECT 'deaths' AS table_name, * FROM deaths"
 )
+# The streaming load ends with the same fact rows (its quantities per key).
+STREAMED_CASES_DEATHS_SQL = LOAD_CASES_DEATHS_SQL
 LOAD_POPULATION_SQL = WAREHOUSE_CTE + "SELECT * FROM census_loaded"
 UPDATE_AVERAGE_DEATHS_SQL = WAREHOUSE_CTE + "SELECT * FROM census"

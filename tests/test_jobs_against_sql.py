@@ -75,3 +75,16 @@ def test_end_to_end_refresh_matches_sql(spark, medium, medium_duck):
     from placetally.jobs.refresh import end_to_end_refresh
 
     assert_same(end_to_end_refresh(spark, medium), medium_duck, facts_sql.COUNTY_DAILY_FACTS_FROM_FEEDS_SQL)
+
+
+def test_upsert_daily_facts_matches_sql_and_repeats(spark, medium, medium_duck):
+    from placetally.jobs import context
+    from placetally.plans.compare import fact_rows, feed_fact_rows, upsert_daily_facts as merge
+
+    assert_same(warehouse.upsert_daily_facts(spark, medium), medium_duck, warehouse.UPSERT_DAILY_FACTS_SQL)
+    w = context.private_steps(spark, medium, [4, 6])
+    source = feed_fact_rows(context.daily_rows(spark, medium), w.table("counties"))
+    assert merge(w, source)
+    once = sorted(fact_rows(w.table("cases"), w.table("deaths")).collect())
+    assert merge(w, source)
+    assert sorted(fact_rows(w.table("cases"), w.table("deaths")).collect()) == once
