@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placetally.plans import compare, staged
+from placetally.plans.feeds import DAILY_CTE
 from placetally.plans.warehouse import WAREHOUSE_CTE
 from placetally.session import fresh_folder
 from placetally.sources.tables import read_table
@@ -67,3 +68,24 @@ FROM daily_accepted a
 WHERE type IN ('c', 'd')
   AND EXISTS (SELECT 1 FROM counties k WHERE k.statefips = a.statefips AND k.countyfips = a.countyfips)
 GROUP BY ALL HAVING count(*) >= 2"""
+
+STAGED_FEED_DIFFERENCES_SQL = WAREHOUSE_CTE.rstrip() + ",\n" + DAILY_CTE + """,
+loaded AS (
+  SELECT 'cases' AS table_name, statefips, countyfips, reportdate, quantity FROM cases
+  UNION ALL SELECT 'deaths', statefips, countyfips, reportdate, quantity FROM deaths),
+feed_rows AS (
+  SELECT DISTINCT CASE a.type WHEN 'c' THEN 'cases' ELSE 'deaths' END AS table_name,
+         a.statefips, a.countyfips, a.reportdate, a.quantity
+  FROM daily a
+  WHERE a.type IN ('c', 'd')
+    AND EXISTS (SELECT 1 FROM counties k WHERE k.statefips = a.statefips AND k.countyfips = a.countyfips)),
+joined AS (
+  SELECT coalesce(l.table_name, f.table_name) AS table_name, coalesce(l.statefips, f.statefips) AS statefips,
+         coalesce(l.countyfips, f.countyfips) AS countyfips, coalesce(l.reportdate, f.reportdate) AS reportdate,
+         l.quantity AS staged_quantity, f.quantity AS feed_quantity
+  FROM loaded l FULL OUTER JOIN feed_rows f
+    ON l.table_name = f.table_name AND l.statefips = f.statefips AND l.countyfips = f.countyfips
+   AND l.reportdate = f.reportdate)
+SELECT table_name, statefips, countyfips, reportdate, staged_quantity, feed_quantity FROM (
+  SELECT *, count(feed_quantity) OVER (PARTITION BY table_name, statefips, countyfips, reportdate) AS n FROM joined)
+WHERE staged_quantity IS NULL OR feed_quantity IS NULL OR n > 1 OR staged_quantity <> feed_quantity"""

@@ -335,3 +335,64 @@ FROM county_geography g JOIN state_geography s ON s.statefips = g.statefips
 JOIN daily c ON c.type = 'c' AND c.statefips = g.statefips AND c.countyfips = g.countyfips
 JOIN daily d ON d.type = 'd' AND d.statefips = c.statefips AND d.countyfips = c.countyfips AND d.reportdate = c.reportdate"""
 )
+
+
+def feed_headers_cte(table: str, tag: str) -> str:
+    """Every date header of a feed with its ordinal, date and emptiness, and
+    the null-keeping cells; needs ``daily_counts_cte`` of the same feed."""
+    return f"""{tag}_all AS (FROM {tag}_f UNPIVOT INCLUDE NULLS (v FOR header IN (COLUMNS(\'^d_\')))),
+{tag}_ord AS (SELECT column_name AS header, CAST(row_number() OVER () - 4 AS INTEGER) AS ordinal
+              FROM (DESCRIBE {table})),
+{tag}_hdr AS (
+  SELECT o.header, o.ordinal, {_S.feed_date("o.header")} AS reportdate, count(a.v) = 0 AS all_null
+  FROM {tag}_ord o LEFT JOIN {tag}_all a USING (header) WHERE o.ordinal >= 1 GROUP BY o.header, o.ordinal)"""
+
+
+FEED_HEADERS_CTE = (
+    f"{daily_counts_cte('cases_feed', 'c')},\n{feed_headers_cte('cases_feed', 'c')},\n"
+    f"{daily_counts_cte('deaths_feed', 'd')},\n{feed_headers_cte('deaths_feed', 'd')},\n"
+    "hdr AS (SELECT \'c\' AS type, * FROM c_hdr UNION ALL SELECT \'d\' AS type, * FROM d_hdr)"
+)
+
+EMPTY_FEED_DATES_SQL = f"WITH {FEED_HEADERS_CTE}\nSELECT type, header, reportdate FROM hdr WHERE all_null"
+
+FEED_DATE_HEADERS_SQL = f"WITH {FEED_HEADERS_CTE}\n" + """SELECT type, ordinal, header, reportdate, all_null,
+  CASE WHEN reportdate IS NULL THEN 'unreadable'
+       WHEN row_number() OVER (PARTITION BY type, reportdate ORDER BY ordinal) > 1 THEN 'repeated'
+       WHEN reportdate < max(reportdate) OVER (PARTITION BY type ORDER BY ordinal
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) THEN 'out_of_order'
+  END AS problem
+FROM hdr"""
+
+
+def _incomplete(table: str, tag: str) -> str:
+    state = _S.pad("coalesce(CAST(f.state_fips AS VARCHAR), \'\')", 2)
+    county = _S.pad("coalesce(CAST(f.county_fips AS VARCHAR), \'\')", 5)
+    return f"""SELECT \'{tag}\' AS type, {state} AS statefips, {county} AS countyfips, f.county_name AS countyname,
+  CAST(coalesce(m.n, 0) + CAST(f.county_name IS NULL AS INTEGER) + CAST(f.state IS NULL AS INTEGER) AS BIGINT)
+    AS missing_cells
+FROM {tag}_f f LEFT JOIN (
+  SELECT rid, count(*) FILTER (WHERE v IS NULL) AS n FROM {tag}_all
+  WHERE header IN (SELECT header FROM {tag}_hdr WHERE NOT all_null) GROUP BY rid) m USING (rid)
+WHERE coalesce(m.n, 0) + CAST(f.county_name IS NULL AS INTEGER) + CAST(f.state IS NULL AS INTEGER) > 0"""
+
+
+INCOMPLETE_FEED_ROWS_SQL = (
+    f"WITH {FEED_HEADERS_CTE}\n{_incomplete('cases_feed', 'c')}\nUNION ALL\n{_incomplete('deaths_feed', 'd')}"
+)
+
+
+def _repeated(table: str, tag: str) -> str:
+    state = _S.pad("coalesce(CAST(w.whole.state_fips AS VARCHAR), \'\')", 2)
+    county = _S.pad("coalesce(CAST(w.whole.county_fips AS VARCHAR), \'\')", 5)
+    return f"""SELECT \'{tag}\' AS type, {state} AS statefips, {county} AS countyfips, count(*) AS row_count,
+  count(DISTINCT w.whole) = 1 AS identical
+FROM (SELECT row_number() OVER () AS rid, t AS whole FROM {table} t) w
+WHERE w.rid IN (SELECT rid FROM {tag}_good) AND w.whole.county_name IS NOT NULL AND w.whole.state IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) >= 2"""
+
+
+REPEATED_FEED_KEYS_SQL = (
+    f"WITH {daily_counts_cte('cases_feed', 'c')},\n{daily_counts_cte('deaths_feed', 'd')}\n"
+    f"{_repeated('cases_feed', 'c')}\nUNION ALL\n{_repeated('deaths_feed', 'd')}"
+)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from placetally.jobs import facts, feeds, geography, staged, warehouse
+from placetally.plans import checks as checks_sql
 from placetally.plans import facts as facts_sql
 from placetally.plans import feeds as feeds_sql
 from placetally.plans import geography as geo_sql
@@ -57,6 +58,14 @@ CASES = {
     "reported_vs_all_cause_deaths": (facts.reported_vs_all_cause_deaths, facts_sql.REPORTED_VS_ALL_CAUSE_DEATHS_SQL, ()),
     "counties_without_facts": (facts.counties_without_facts, facts_sql.COUNTIES_WITHOUT_FACTS_SQL, ()),
     "census_without_mortality": (facts.census_without_mortality, facts_sql.CENSUS_WITHOUT_MORTALITY_SQL, ()),
+    "empty_feed_dates": (feeds.empty_feed_dates, feeds_sql.EMPTY_FEED_DATES_SQL, ()),
+    "feed_date_headers": (feeds.feed_date_headers, feeds_sql.FEED_DATE_HEADERS_SQL, ()),
+    "incomplete_feed_rows": (feeds.incomplete_feed_rows, feeds_sql.INCOMPLETE_FEED_ROWS_SQL, ()),
+    "repeated_feed_keys": (feeds.repeated_feed_keys, feeds_sql.REPEATED_FEED_KEYS_SQL, ()),
+    "staged_feed_differences": (staged.staged_feed_differences, staged.STAGED_FEED_DIFFERENCES_SQL, ()),
+    "check_primary_keys": (facts.check_primary_keys, checks_sql.CHECK_PRIMARY_KEYS_SQL, ()),
+    "check_foreign_keys": (facts.check_foreign_keys, checks_sql.CHECK_FOREIGN_KEYS_SQL, ()),
+    "check_column_limits": (facts.check_column_limits, checks_sql.CHECK_COLUMN_LIMITS_SQL, ()),
 }
 
 
@@ -88,3 +97,4 @@ def test_upsert_daily_facts_matches_sql_and_repeats(spark, medium, medium_duck):
     once = sorted(fact_rows(w.table("cases"), w.table("deaths")).collect())
     assert merge(w, source)
     assert sorted(fact_rows(w.table("cases"), w.table("deaths")).collect()) == once
+
