@@ -67,8 +67,17 @@ def split_hierarchy_levels(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataF
 
 
 def states_with_codes(states: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """State rows with the postal code of their exact name; a name without a
-    code fails the job."""
+    """State rows with the postal code of their exact name.
+
+    A state name without a code fails the job: first by an explicit check
+    (one small job, so the failure does not depend on which rows a later plan
+    happens to evaluate), then by the lookup itself.
+    """
+    unmatched = states.join(state_codes.select("statename"), "statename", "left_anti")
+    missing = unmatched.select("statename").limit(5).collect()
+    if missing:
+        names = ", ".join(repr(r["statename"]) for r in missing)
+        raise ValueError(f"no statecode for state names: {names}")
     return strict_lookup(states, "statename", state_codes, "statename", "statecode", "statecode")
 
 

@@ -98,3 +98,26 @@ def test_upsert_daily_facts_matches_sql_and_repeats(spark, medium, medium_duck):
     assert merge(w, source)
     assert sorted(fact_rows(w.table("cases"), w.table("deaths")).collect()) == once
 
+
+
+# On the odd tables two state rows have no name, so the jobs that look up
+# postal codes fail; every other job must still match its statement.
+FAILS_ON_ODD = {"build_state_geography", "state_lookup", "dimension_key_conflicts", "feed_daily_facts"}
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd):
+    return duck(odd)
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - FAILS_ON_ODD))
+def test_job_matches_sql_on_odd_rows(spark, odd, odd_duck, name):
+    job, sql, ignore = CASES[name]
+    assert_same(job(spark, odd), odd_duck, sql, ignore)
+
+
+@pytest.mark.parametrize("name", sorted(FAILS_ON_ODD))
+def test_missing_postal_code_fails_job(spark, odd, name):
+    job = CASES[name][0]
+    with pytest.raises(Exception, match="statecode"):
+        job(spark, odd).collect()
