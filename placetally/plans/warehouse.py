@@ -48,6 +48,11 @@ from placetally.sources.staged import accepted_records, classify_lines, rejected
 
 KEYS = ["statefips", "countyfips"]
 MESSAGE_CHARS = 250
+# The fact tables are bucketed alike on their whole key, so the facts view
+# joins cases to deaths without shuffling either. The key is unique, so no
+# bucket can hold more than its share however the counties differ in size.
+FACT_KEY = ("statefips", "countyfips", "reportdate")
+BUCKETED = {"cases": FACT_KEY, "deaths": FACT_KEY}
 DIVISOR_YEARS = 4
 
 
@@ -102,7 +107,7 @@ class Warehouse:
         """Write, audit and publish ``df`` as table ``name``; raises
         ``StepFailure`` (after committing an empty table) when a check fails."""
         spec = schemas.TABLES[name]
-        version = self.tables.stage(name, _cast_to(df, spec))
+        version = self.tables.stage(name, _cast_to(df, spec), BUCKETED.get(name, ()))
         written = self.tables.read_staged(name, version, spec.schema)
         problem = self._first_problem(written, spec)
         if problem is not None:

@@ -6,6 +6,7 @@ A table is a folder of immutable versions::
     <root>/<table>/_commits/v-<time>-<id>         empty marker: version is live
 
 A writer fills a new version folder and only then creates its commit marker,
+whose content records how the version is laid out (bucketing),
 so a reader, which takes the newest committed version, never sees a
 half-written table, and a job stopped in the middle of a write leaves the
 previous version in place. File-system calls go through Hadoop's FileSystem
@@ -14,6 +15,7 @@ API so the same code runs on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -75,34 +77,81 @@ def new_version() -> str:
     return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
 class TableStore:
-    """Versioned Parquet tables under one root folder."""
+    """Versioned Parquet tables under one root folder.
+
+    A table may be bucketed: its rows hashed on ``bucket_by`` into as many
+    files as the session has shuffle partitions, one writer task per bucket.
+    Two tables bucketed alike join on those columns (or on more columns
+    starting with them) without a shuffle. A bucketed version is read through
+    an external catalog table over its folder, registered on first read.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._layouts: dict[tuple[str, str], dict] = {}
 
     def version_path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/{version}"
 
+    def _marker(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/_commits/{version}"
+
     def current_version(self, table: str) -> str | None:
-        committed = list_names(self.spark, f"{self.root}/{table}/_commits")
+        committed = [n for n in list_names(self.spark, f"{self.root}/{table}/_commits") if not n.startswith(".")]
         return committed[-1] if committed else None
 
     def has(self, table: str) -> bool:
         return self.current_version(table) is not None
 
+    def layout(self, table: str, version: str) -> dict:
+        text = read_text(self.spark, self._marker(table, version))
+        return json.loads(text) if text.strip() else {}
+
+    def _catalog_name(self, path: str) -> str:
+        return f"placetally_v_{hashlib.sha1(path.encode()).hexdigest()[:20]}"
+
     def read(self, table: str, schema: StructType) -> DataFrame:
         """The live version of ``table``; an empty frame if none was committed."""
         version = self.current_version(table)
         if version is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.version_path(table, version))
-
-    def stage(self, table: str, df: DataFrame) -> str:
+        path = self.version_path(table, version)
+        layout = self.layout(table, version)
+        if not layout.get("bucket_by"):
+            return self.spark.read.schema(schema).parquet(path)
+        name = self._catalog_name(path)
+        if not self.spark.catalog.tableExists(name):
+            cols = ", ".join(f"`{c}`" for c in layout["bucket_by"])
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
+                f"CLUSTERED BY ({cols}) SORTED BY ({cols}) INTO {layout['buckets']} BUCKETS LOCATION '{path}'"
+            )
+        return self.spark.table(name)
+
+    def stage(self, table: str, df: DataFrame, bucket_by: tuple[str, ...] = ()) -> str:
         """Write ``df`` as a new, not yet visible version and return its name."""
         version = new_version()
-        df.write.mode("errorifexists").parquet(self.version_path(table, version))
+        path = self.version_path(table, version)
+        if bucket_by:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            (
+                df.repartition(buckets, *bucket_by)
+                .write.mode("errorifexists")
+                .format("parquet")
+                .bucketBy(buckets, *bucket_by)
+                .sortBy(*bucket_by)
+                .option("path", path)
+                .saveAsTable(self._catalog_name(path))
+            )
+            self._layouts[(table, version)] = {"bucket_by": list(bucket_by), "buckets": buckets}
+        else:
+            df.write.mode("errorifexists").parquet(path)
         return version
 
     def read_staged(self, table: str, version: str, schema: StructType) -> DataFrame:
@@ -110,10 +159,11 @@ class TableStore:
 
     def commit(self, table: str, version: str) -> None:
         """Make ``version`` the live version of ``table``."""
-        touch(self.spark, f"{self.root}/{table}/_commits/{version}")
+        layout = self._layouts.pop((table, version), {})
+        write_text(self.spark, self._marker(table, version), json.dumps(layout))
 
-    def replace(self, table: str, df: DataFrame) -> str:
-        version = self.stage(table, df)
+    def replace(self, table: str, df: DataFrame, bucket_by: tuple[str, ...] = ()) -> str:
+        version = self.stage(table, df, bucket_by)
         self.commit(table, version)
         return version
 
