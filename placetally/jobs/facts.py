@@ -51,6 +51,14 @@ def county_monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     return facts.county_monthly_totals(_facts(spark, folder))
 
 
+def county_weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.county_weekly_totals(_facts(spark, folder))
+
+
+def county_case_fatality(spark: SparkSession, folder: str) -> DataFrame:
+    return facts.county_case_fatality(_facts(spark, folder))
+
+
 def county_per_capita_totals(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse(spark, folder)
     return facts.county_per_capita_totals(facts.county_daily_facts(w, None), w.table("census"))

@@ -104,6 +104,30 @@ def county_monthly_totals(facts: DataFrame) -> DataFrame:
     )
 
 
+def county_weekly_totals(facts: DataFrame) -> DataFrame:
+    """Cases and deaths per county and week (weeks start on Monday), with the
+    number of reported days in the week."""
+    return facts.groupBy(*KEYS, F.date_trunc("week", "reportdate").cast("date").alias("week_start")).agg(
+        *_sums(F.count(F.lit(1)).alias("days"))
+    )
+
+
+def county_case_fatality(facts: DataFrame) -> DataFrame:
+    """Deaths per 100 reported cases per county over the whole period (null
+    when the county's cases do not sum to a positive number)."""
+    totals = facts.groupBy(*KEYS).agg(
+        F.max("countyname").alias("countyname"),
+        F.sum("cases").alias("total_cases"),
+        F.sum("deaths").alias("total_deaths"),
+    )
+    return totals.select(
+        *KEYS, "countyname", "total_cases", "total_deaths",
+        F.when(F.col("total_cases") > 0, F.col("total_deaths") * F.lit(100.0) / F.col("total_cases")).alias(
+            "deaths_per_100_cases"
+        ),
+    )
+
+
 def county_per_capita_totals(facts: DataFrame, census: DataFrame) -> DataFrame:
     """Totals per county and per 100,000 residents of its 2019 population."""
     totals = facts.groupBy(*KEYS).agg(
@@ -231,6 +255,13 @@ FROM (SELECT statefips, countyfips, CAST(year(reportdate) AS INTEGER) AS report_
       FROM facts GROUP BY ALL) y
 JOIN census c ON c.statefips = y.statefips AND c.countyfips = y.countyfips
 WHERE c.annual_avg_all_deaths IS NOT NULL"""
+COUNTY_WEEKLY_TOTALS_SQL = FACTS_CTE + """SELECT statefips, countyfips, CAST(date_trunc('week', reportdate) AS DATE) AS week_start,
+  CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS days
+FROM facts GROUP BY ALL"""
+COUNTY_CASE_FATALITY_SQL = FACTS_CTE + """SELECT statefips, countyfips, countyname, total_cases, total_deaths,
+  CASE WHEN total_cases > 0 THEN total_deaths * 100.0 / total_cases END AS deaths_per_100_cases
+FROM (SELECT statefips, countyfips, max(countyname) AS countyname, CAST(sum(cases) AS BIGINT) AS total_cases,
+             CAST(sum(deaths) AS BIGINT) AS total_deaths FROM facts GROUP BY statefips, countyfips)"""
 COUNTIES_WITHOUT_FACTS_SQL = FACTS_CTE + """SELECT DISTINCT g.statefips, g.countyfips, g.countyname,
   EXISTS (SELECT 1 FROM cases c WHERE c.statefips = g.statefips AND c.countyfips = g.countyfips) AS in_cases,
   EXISTS (SELECT 1 FROM deaths d WHERE d.statefips = g.statefips AND d.countyfips = g.countyfips) AS in_deaths

@@ -58,6 +58,8 @@ CASES = {
     "reported_vs_all_cause_deaths": (facts.reported_vs_all_cause_deaths, facts_sql.REPORTED_VS_ALL_CAUSE_DEATHS_SQL, ()),
     "counties_without_facts": (facts.counties_without_facts, facts_sql.COUNTIES_WITHOUT_FACTS_SQL, ()),
     "census_without_mortality": (facts.census_without_mortality, facts_sql.CENSUS_WITHOUT_MORTALITY_SQL, ()),
+    "county_weekly_totals": (facts.county_weekly_totals, facts_sql.COUNTY_WEEKLY_TOTALS_SQL, ()),
+    "county_case_fatality": (facts.county_case_fatality, facts_sql.COUNTY_CASE_FATALITY_SQL, ()),
     "empty_feed_dates": (feeds.empty_feed_dates, feeds_sql.EMPTY_FEED_DATES_SQL, ()),
     "feed_date_headers": (feeds.feed_date_headers, feeds_sql.FEED_DATE_HEADERS_SQL, ()),
     "incomplete_feed_rows": (feeds.incomplete_feed_rows, feeds_sql.INCOMPLETE_FEED_ROWS_SQL, ()),
