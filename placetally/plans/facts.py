@@ -143,12 +143,31 @@ def county_per_capita_totals(facts: DataFrame, census: DataFrame) -> DataFrame:
     )
 
 
+# Counties of one state are first ranked within this many hash buckets, so a
+# state with a large share of all counties is split over several tasks.
+TOP_K_BUCKETS = 16
+
+
 def top_counties_by_death_rate(per_capita: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` counties of each state by deaths per 100,000 (nulls last,
-    ties by county code)."""
-    order = Window.partitionBy("statefips").orderBy(F.col("deaths_per_100k").desc_nulls_last(), "countyfips")
+    ties by county code).
+
+    Two phases: the best ``top`` of each (state, county hash bucket), then the
+    best ``top`` of those per state. Exact, because a county in a state's top
+    is also in the top of its own bucket; no task ever holds more than a
+    bucket of one state plus ``top`` rows per bucket.
+    """
+    order = [F.col("deaths_per_100k").desc_nulls_last(), F.col("countyfips")]
+    bucket = F.pmod(F.xxhash64("countyfips"), F.lit(TOP_K_BUCKETS))
+    local = Window.partitionBy("statefips", "_bucket").orderBy(*order)
+    candidates = (
+        per_capita.withColumn("_bucket", bucket)
+        .withColumn("_local", F.row_number().over(local))
+        .filter(F.col("_local") <= top)
+    )
+    overall = Window.partitionBy("statefips").orderBy(*order)
     return (
-        per_capita.withColumn("rank_in_state", F.row_number().over(order))
+        candidates.withColumn("rank_in_state", F.row_number().over(overall))
         .filter(F.col("rank_in_state") <= top)
         .select("statefips", "rank_in_state", "countyfips", "countyname", "deaths_per_100k")
     )

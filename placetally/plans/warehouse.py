@@ -319,15 +319,24 @@ def run_data_load(
     journal = store.Journal(spark, w.root, run_id)
     done = journal.finished()
     results = []
-    for step_no in range(1, len(STEPS) + 1):
-        if step_no in done:
-            results.append(done[step_no])
-            continue
-        result = run_step(w, inputs, run_id, step_no, loaddate)
-        journal.record(step_no, result)
-        results.append(result)
-        if after_step is not None:
-            after_step(step_no, result)
+    # The small staged dimension files are read by several steps each; keep
+    # their lines in memory for the run (recomputed if an executor is lost).
+    reused = [df for df in (inputs.state_geography, inputs.county_geography, inputs.population) if df is not None]
+    for df in reused:
+        df.cache()
+    try:
+        for step_no in range(1, len(STEPS) + 1):
+            if step_no in done:
+                results.append(done[step_no])
+                continue
+            result = run_step(w, inputs, run_id, step_no, loaddate)
+            journal.record(step_no, result)
+            results.append(result)
+            if after_step is not None:
+                after_step(step_no, result)
+    finally:
+        for df in reused:
+            df.unpersist()
     return spark.createDataFrame(
         [(r["step"], r["step_no"], r["status"], r["rows_written"], r["error_message"]) for r in results],
         RESULT_SCHEMA,

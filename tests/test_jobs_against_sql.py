@@ -123,3 +123,20 @@ def test_missing_postal_code_fails_job(spark, odd, name):
     job = CASES[name][0]
     with pytest.raises(Exception, match="statecode"):
         job(spark, odd).collect()
+
+
+def test_top_counties_two_phase_equals_one_window(spark):
+    from placetally.plans.facts import top_counties_by_death_rate
+
+    # Made-up rates: one state with many counties, ties and nulls.
+    rows = [("01", f"01{i:03d}", f"C{i}", float(i % 37) if i % 11 else None) for i in range(400)]
+    rows += [("02", "02001", "Only", 5.0)]
+    df = spark.createDataFrame(rows, "statefips string, countyfips string, countyname string, deaths_per_100k double")
+    got = sorted(tuple(r) for r in top_counties_by_death_rate(df).collect())
+    ranked = sorted(rows, key=lambda r: (r[0], r[3] is None, -(r[3] or 0), r[1]))
+    want, seen = [], {}
+    for st, cf, name, rate in ranked:
+        seen[st] = seen.get(st, 0) + 1
+        if seen[st] <= 10:
+            want.append((st, seen[st], cf, name, rate))
+    assert got == sorted(want)
