@@ -109,12 +109,38 @@ class Warehouse:
         spec = schemas.TABLES[name]
         version = self.tables.stage(name, _cast_to(df, spec), BUCKETED.get(name, ()))
         written = self.tables.read_staged(name, version, spec.schema)
-        problem = self._first_problem(written, spec)
-        if problem is not None:
+        rows, clean = self._audit(written, spec)
+        if not clean:
+            problem = self._first_problem(written, spec)
             self.empty(name)
             raise StepFailure(*problem)
         self.tables.commit(name, version)
-        return written.count()
+        return rows
+
+    @staticmethod
+    def _audit(written: DataFrame, spec: TableSpec) -> tuple[int, bool]:
+        """Row count and whether every key, null and length rule holds, in one
+        aggregation (partial per task, then one row per key value)."""
+        per_key = [F.count(F.lit(1)).alias("_n")]
+        for c in spec.columns:
+            if not c.nullable and c.name not in spec.key:
+                per_key.append(F.max(F.col(c.name).isNull().cast("int")).alias(f"_null_{c.name}"))
+            if c.max_chars is not None:
+                per_key.append(F.max(F.length(F.col(c.name).cast("string"))).alias(f"_len_{c.name}"))
+        grouped = written.groupBy(*spec.key).agg(*per_key)
+        broken = (F.col("_n") > 1)
+        for k in spec.key:
+            broken = broken | F.col(k).isNull()
+        for c in spec.columns:
+            if not c.nullable and c.name not in spec.key:
+                broken = broken | (F.col(f"_null_{c.name}") == 1)
+            if c.max_chars is not None:
+                broken = broken | (F.col(f"_len_{c.name}") > c.max_chars)
+        summary = grouped.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.max(broken.cast("int")), F.lit(0)).alias("broken"),
+        ).first()
+        return int(summary["rows"]), summary["broken"] == 0
 
     @staticmethod
     def _first_problem(written: DataFrame, spec: TableSpec) -> tuple[str, str] | None:
