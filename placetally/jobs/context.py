@@ -34,6 +34,7 @@ class StagedFiles:
 
 _STAGED: dict[tuple[str, str], StagedFiles] = {}
 _WAREHOUSES: dict[tuple[str, str], str] = {}
+_KEPT: dict[tuple[str, str, str], list[str]] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
@@ -115,8 +116,20 @@ def private_steps(spark: SparkSession, folder: str, steps: list[int]) -> Warehou
     return w
 
 
+def kept_columns(spark: SparkSession, folder: str, table: str) -> list[str]:
+    """The non-empty date columns of a feed table of ``folder`` (by their
+    positional names), found once per session: an input table does not change
+    while jobs read it, and this is its metadata, not its rows."""
+    key = (*_key(spark, folder), table)
+    if key not in _KEPT:
+        frame = feeds.rename_by_position(read_table(spark, folder, table), feeds.ID_COLUMNS)
+        _KEPT[key] = feeds.non_empty_columns(frame, frame.columns[len(feeds.ID_COLUMNS):])
+    return _KEPT[key]
+
+
 def daily_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Daily rows of both wide feeds (not written)."""
     return feeds.ingest_feeds(
-        spark, read_table(spark, folder, "cases_feed"), read_table(spark, folder, "deaths_feed")
+        spark, read_table(spark, folder, "cases_feed"), read_table(spark, folder, "deaths_feed"),
+        (kept_columns(spark, folder, "cases_feed"), kept_columns(spark, folder, "deaths_feed")),
     )

@@ -7,19 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from placetally.plans import feeds, geography
 from placetally.schemas import DAILY
 from placetally.sources.tables import read_table
-from placetally.jobs.context import daily_rows, write_staged
+from placetally.jobs.context import daily_rows, kept_columns, write_staged
 
 FEEDS = (("cases_feed", "cases"), ("deaths_feed", "deaths"))
 
 
 def _each_feed(spark: SparkSession, folder: str, build) -> DataFrame:
-    parts = [build(spark, read_table(spark, folder, table), feeds.measure_tag(label)) for table, label in FEEDS]
+    parts = [
+        build(spark, read_table(spark, folder, table), feeds.measure_tag(label), kept_columns(spark, folder, table))
+        for table, label in FEEDS
+    ]
     return parts[0].unionByName(parts[1])
 
 
 def build_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily increments of the case feed, tagged ``c``; writes the daily file."""
-    rows = feeds.daily_counts(spark, read_table(spark, folder, "cases_feed"), "cases")
+    rows = feeds.daily_counts(
+        spark, read_table(spark, folder, "cases_feed"), "cases", kept_columns(spark, folder, "cases_feed")
+    )
     return _read_daily(spark, [write_staged(spark, folder, "daily-cases", rows)])
 
 
@@ -32,7 +37,10 @@ def ingest_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Daily increments of both feeds: one daily file per feed, read back as
     one table."""
     paths = [
-        write_staged(spark, folder, f"daily-{label}", feeds.daily_counts(spark, read_table(spark, folder, table), label))
+        write_staged(
+            spark, folder, f"daily-{label}",
+            feeds.daily_counts(spark, read_table(spark, folder, table), label, kept_columns(spark, folder, table)),
+        )
         for table, label in FEEDS
     ]
     return _read_daily(spark, paths)

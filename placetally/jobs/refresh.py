@@ -10,6 +10,7 @@ from placetally.session import fresh_folder
 from placetally.sources.lines import read_lines
 from placetally.sources.staged import write_csv
 from placetally.sources.tables import read_table
+from placetally.jobs.context import kept_columns
 
 
 def _try_write(df_builder, path: str) -> str | None:
@@ -30,7 +31,12 @@ def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
     county = _try_write(lambda: geography.build_county_geography(t("county_sheet")), f"{root}/staged/county_geography")
     population = _try_write(lambda: geography.build_population(t("population_estimates")), f"{root}/staged/population")
     daily = [
-        _try_write(lambda table=table, label=label: feeds.daily_counts(spark, t(table), label), f"{root}/staged/daily_{label}")
+        _try_write(
+            lambda table=table, label=label: feeds.daily_counts(
+                spark, t(table), label, kept_columns(spark, folder, table)
+            ),
+            f"{root}/staged/daily_{label}",
+        )
         for table, label in (("cases_feed", "cases"), ("deaths_feed", "deaths"))
     ]
     lines = lambda p: read_lines(spark, p) if p else None

@@ -105,12 +105,15 @@ class PreparedFeed:
         return missing
 
 
-def prepare_feed(spark: SparkSession, feed: DataFrame, check_headers: bool = True) -> PreparedFeed:
-    """Name the id columns, find the non-empty date columns and read their
-    dates. Raises ``ValueError`` on an unreadable header of a kept column."""
+def prepare_feed(
+    spark: SparkSession, feed: DataFrame, check_headers: bool = True, kept: list[str] | None = None
+) -> PreparedFeed:
+    """Name the id columns, find the non-empty date columns (unless ``kept``
+    already lists them, by their positional names) and read their dates.
+    Raises ``ValueError`` on an unreadable header of a kept column."""
     frame = rename_by_position(feed, ID_COLUMNS)
     date_columns = frame.columns[len(ID_COLUMNS):]
-    kept = non_empty_columns(frame, date_columns)
+    kept = non_empty_columns(frame, date_columns) if kept is None else list(kept)
     dates = [parse_header(h) for h in kept]
     bad = [h for h, d in zip(kept, dates) if d is None]
     if bad and check_headers:
@@ -136,30 +139,35 @@ def daily_from_prepared(prepared: PreparedFeed, label: str) -> DataFrame:
     return tag_measure(rows, label).select(*DAILY_COLUMNS)
 
 
-def daily_counts(spark: SparkSession, feed: DataFrame, label: str = "cases") -> DataFrame:
+def daily_counts(
+    spark: SparkSession, feed: DataFrame, label: str = "cases", kept: list[str] | None = None
+) -> DataFrame:
     """One daily increment per kept feed row and kept date:
     ``statefips, countyfips, reportdate, quantity, type``."""
-    prepared = prepare_feed(spark, feed)
+    prepared = prepare_feed(spark, feed, kept=kept)
     if not prepared.kept_columns:
         return spark.createDataFrame([], "statefips string, countyfips string, reportdate date, quantity bigint, type string")
     return daily_from_prepared(prepared, label)
 
 
-def ingest_feeds(spark: SparkSession, cases_feed: DataFrame, deaths_feed: DataFrame) -> DataFrame:
+def ingest_feeds(
+    spark: SparkSession, cases_feed: DataFrame, deaths_feed: DataFrame,
+    kept: tuple[list[str] | None, list[str] | None] = (None, None),
+) -> DataFrame:
     """Daily rows of both feeds, each cleaned on its own, as one table."""
-    return daily_counts(spark, cases_feed, "cases").unionByName(
-        daily_counts(spark, deaths_feed, "deaths")
+    return daily_counts(spark, cases_feed, "cases", kept[0]).unionByName(
+        daily_counts(spark, deaths_feed, "deaths", kept[1])
     )
 
 
-def feed_date_headers(spark: SparkSession, feed: DataFrame, tag: str) -> DataFrame:
+def feed_date_headers(spark: SparkSession, feed: DataFrame, tag: str, kept: list[str] | None = None) -> DataFrame:
     """Every date header of a feed in column order, with its date, whether the
     column is empty, and the first problem: ``unreadable``, ``repeated`` (an
     earlier column has the same date) or ``out_of_order`` (before the latest
     earlier date)."""
     frame = rename_by_position(feed, ID_COLUMNS)
     date_columns = frame.columns[len(ID_COLUMNS):]
-    kept = set(non_empty_columns(frame, date_columns))
+    kept = set(non_empty_columns(frame, date_columns) if kept is None else kept)
     headers = header_frame(spark, date_columns, tag).withColumn(
         "all_null", ~F.col("header").isin(*kept) if kept else F.lit(True)
     )
@@ -176,15 +184,15 @@ def feed_date_headers(spark: SparkSession, feed: DataFrame, tag: str) -> DataFra
     )
 
 
-def empty_feed_dates(spark: SparkSession, feed: DataFrame, tag: str) -> DataFrame:
+def empty_feed_dates(spark: SparkSession, feed: DataFrame, tag: str, kept: list[str] | None = None) -> DataFrame:
     """Date columns of a feed that hold no value at all."""
-    return feed_date_headers(spark, feed, tag).filter("all_null").select("type", "header", "reportdate")
+    return feed_date_headers(spark, feed, tag, kept).filter("all_null").select("type", "header", "reportdate")
 
 
-def incomplete_feed_rows(spark: SparkSession, feed: DataFrame, tag: str) -> DataFrame:
+def incomplete_feed_rows(spark: SparkSession, feed: DataFrame, tag: str, kept: list[str] | None = None) -> DataFrame:
     """Feed rows the daily-count job drops for a missing cell, with the
     number of missing cells (codes never count)."""
-    prepared = prepare_feed(spark, feed, check_headers=False)
+    prepared = prepare_feed(spark, feed, check_headers=False, kept=kept)
     return (
         prepared.with_totals().select(
             F.lit(tag).alias("type"), *padded_keys(), F.col("county_name").alias("countyname"),
@@ -194,10 +202,10 @@ def incomplete_feed_rows(spark: SparkSession, feed: DataFrame, tag: str) -> Data
     )
 
 
-def repeated_feed_keys(spark: SparkSession, feed: DataFrame, tag: str) -> DataFrame:
+def repeated_feed_keys(spark: SparkSession, feed: DataFrame, tag: str, kept: list[str] | None = None) -> DataFrame:
     """Padded county keys held by two or more kept feed rows, and whether those
     rows agree in every kept column."""
-    prepared = prepare_feed(spark, feed, check_headers=False)
+    prepared = prepare_feed(spark, feed, check_headers=False, kept=kept)
     rows = prepared.with_totals().filter(prepared.complete()).select(
         *padded_keys(), F.to_json(F.struct(*ID_COLUMNS, "_totals")).alias("_row")
     )
