@@ -81,7 +81,7 @@ class PreparedFeed:
 
     def totals(self):
         """The kept date columns packed into one array, as numbers."""
-        return array_of([_numeric(self.frame, c) for c in self.kept_columns])
+        return array_of([total_sql(self.frame, c) for c in self.kept_columns])
 
     def with_totals(self) -> DataFrame:
         """The feed with its kept date columns packed into ``_totals``; one flat
@@ -121,7 +121,7 @@ def prepare_feed(
     return PreparedFeed(frame, date_columns, kept, dates)
 
 
-def _numeric(frame: DataFrame, column: str) -> str:
+def total_sql(frame: DataFrame, column: str) -> str:
     """SQL text of a running-total column as a number: integers as they are,
     anything else (text, doubles) as a decimal, truncated after differencing."""
     dtype = frame.schema[column].dataType

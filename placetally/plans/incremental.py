@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from placetally.functions.dates import parse_header
 from placetally.operators.series import array_of, non_empty_columns, quote_name, unpivot_dates
-from placetally.plans.feeds import DAILY_COLUMNS, ID_COLUMNS, REQUIRED_IDS, _numeric, measure_tag, padded_keys
+from placetally.plans.feeds import DAILY_COLUMNS, ID_COLUMNS, REQUIRED_IDS, total_sql, measure_tag, padded_keys
 from placetally.sources import store
 
 ROW_KEY = "row_key"
@@ -113,7 +113,7 @@ def refresh_feed(spark: SparkSession, feed: DataFrame, label: str, root: str) ->
 
     kept_new = non_empty_columns(frame, new)
     dates = _dates(kept_new)
-    joined = frame.select(ROW_KEY, *REQUIRED_IDS, array_of([_numeric(frame, c) for c in kept_new]).alias("_new")).join(
+    joined = frame.select(ROW_KEY, *REQUIRED_IDS, array_of([total_sql(frame, c) for c in kept_new]).alias("_new")).join(
         previous, ROW_KEY
     )
     complete = F.col("complete") & F.forall("_new", lambda x: x.isNotNull())
@@ -156,7 +156,7 @@ def _rebuild(spark: SparkSession, state: FeedState, frame: DataFrame, date_colum
     """Difference the whole publication and replace the state with it."""
     kept = non_empty_columns(frame, date_columns)
     dates = _dates(kept)
-    totals = array_of([_numeric(frame, c) for c in kept]).cast("array<decimal(38,6)>")
+    totals = array_of([total_sql(frame, c) for c in kept]).cast("array<decimal(38,6)>")
     base = frame.select(ROW_KEY, *padded_keys(), *REQUIRED_IDS, totals.alias("_t"))
     complete = F.forall("_t", lambda x: x.isNotNull())
     for c in REQUIRED_IDS:
