@@ -243,20 +243,25 @@ def load_cases_deaths(w: Warehouse, inputs: StagedInputs, loaddate: _dt.datetime
     lines = _require(inputs.daily, "daily")
     scratch = w.scratch("daily_classified")
     classify_lines(lines, schemas.DAILY).write.parquet(scratch)
-    classified = w.spark.read.parquet(scratch)
-    w.tables.replace("daily_rejects", rejected_lines(classified))
-    accepted = accepted_records(classified, schemas.DAILY)
-    known = semi_join_known_keys(accepted, w.table("counties"), KEYS)
-    cases, deaths = route_by_measure(known)
-    stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
-    facts = ["statefips", "countyfips", "reportdate", "quantity"]
     try:
-        written = w.publish("cases", cases.select(*facts, stamp))
-    except StepFailure:
-        w.empty("deaths")
-        raise
-    stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
-    return written + w.publish("deaths", deaths.select(*facts, stamp))
+        classified = w.spark.read.parquet(scratch)
+        w.tables.replace("daily_rejects", rejected_lines(classified))
+        accepted = accepted_records(classified, schemas.DAILY)
+        known = semi_join_known_keys(accepted, w.table("counties"), KEYS)
+        cases, deaths = route_by_measure(known)
+        facts = ["statefips", "countyfips", "reportdate", "quantity"]
+        stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
+        try:
+            written = w.publish("cases", cases.select(*facts, stamp))
+        except StepFailure:
+            w.empty("deaths")
+            raise
+        stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
+        return written + w.publish("deaths", deaths.select(*facts, stamp))
+    finally:
+        # The parsed lines were this step's own scratch copy of the largest
+        # input; both tables are written (or failed) by now.
+        store.remove_own(w.spark, scratch)
 
 
 def load_population(w: Warehouse, inputs: StagedInputs, **_) -> int:
