@@ -66,3 +66,19 @@ def route_by_measure(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split daily records into cases (``type = 'c'``) and deaths (``'d'``);
     any other or null type goes nowhere."""
     return df.filter(F.col("type") == "c"), df.filter(F.col("type") == "d")
+
+
+def drop_empty_columns(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Drop those of ``columns`` (all by default) that are null in every row.
+    One aggregation finds them; only column names reach the driver."""
+    from placetally.operators.series import non_empty_columns
+
+    candidates = list(columns) if columns is not None else df.columns
+    keep = set(non_empty_columns(df, candidates))
+    return df.select(*[c for c in df.columns if c not in candidates or c in keep])
+
+
+def sort_dimension(df: DataFrame, keys: Iterable[str]) -> DataFrame:
+    """Rows in ascending key order, for dimension tables written in key order
+    (a range-partitioned sort: no single task holds the whole table)."""
+    return df.orderBy(*keys)

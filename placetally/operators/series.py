@@ -43,8 +43,8 @@ def non_empty_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
     """
     if not columns:
         return []
-    cells = df.select(F.posexplode(array_of([quote_name(c) for c in columns])))
-    seen = cells.filter(F.col("col").isNotNull()).select("pos").distinct().collect()
+    cells = df.select(F.posexplode(array_of([f"{quote_name(c)} IS NOT NULL" for c in columns])))
+    seen = cells.filter(F.col("col")).select("pos").distinct().collect()
     present = {r["pos"] for r in seen}
     return [c for i, c in enumerate(columns) if i in present]
 

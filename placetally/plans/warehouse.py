@@ -31,7 +31,7 @@ from pyspark.sql.utils import CapturedException
 from placetally import schemas
 from placetally.operators.aggregates import annual_average, distinct_dimension
 from placetally.operators.joins import semi_join_known_keys, update_from_aggregate
-from placetally.operators.projection import route_by_measure
+from placetally.operators.projection import route_by_measure, sort_dimension
 from placetally.operators.quality import check_columns, check_primary_key, first_violation
 from placetally.plans.geography import (
     COUNTY_GEOGRAPHY_CTE,
@@ -103,6 +103,17 @@ class Warehouse:
     def empty(self, name: str) -> None:
         self.tables.replace_empty(name, schemas.TABLES[name].schema)
 
+    def create_schema(self) -> list[str]:
+        """Give every warehouse table without a version an empty one, so a new
+        warehouse can be read (and checked) before its first load. Returns
+        the tables created; existing tables are left as they are."""
+        created = []
+        for spec in schemas.WAREHOUSE_TABLES:
+            if not self.tables.has(spec.name):
+                self.empty(spec.name)
+                created.append(spec.name)
+        return created
+
     def publish(self, name: str, df: DataFrame) -> int:
         """Write, audit and publish ``df`` as table ``name``; raises
         ``StepFailure`` (after committing an empty table) when a check fails."""
@@ -204,32 +215,32 @@ def _accepted(lines: DataFrame | None, layout: schemas.StagedLayout) -> DataFram
 def load_regions(w: Warehouse, inputs: StagedInputs, **_) -> int:
     geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, {"region": "regionid", "regionname": "regionname"})
-    return w.publish("regions", rows.orderBy("regionid"))
+    return w.publish("regions", sort_dimension(rows, ["regionid"]))
 
 
 def load_divisions(w: Warehouse, inputs: StagedInputs, **_) -> int:
     geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, {"division": "divisionid", "divisionname": "divisionname"})
-    return w.publish("divisions", rows.orderBy("divisionid"))
+    return w.publish("divisions", sort_dimension(rows, ["divisionid"]))
 
 
 def load_states(w: Warehouse, inputs: StagedInputs, **_) -> int:
     geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, ["statefips", "statecode", "statename"])
-    return w.publish("states", rows.orderBy("statefips"))
+    return w.publish("states", sort_dimension(rows, ["statefips"]))
 
 
 def load_counties(w: Warehouse, inputs: StagedInputs, **_) -> int:
     """Copies every accepted record, repeats included, so a repeated county
     fails the key check."""
     geo = _accepted(inputs.county_geography, schemas.COUNTY_GEOGRAPHY)
-    return w.publish("counties", geo.select("statefips", "countyfips", "countyname").orderBy(*KEYS))
+    return w.publish("counties", sort_dimension(geo.select("statefips", "countyfips", "countyname"), KEYS))
 
 
 def load_bridge(w: Warehouse, inputs: StagedInputs, **_) -> int:
     geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, {"region": "regionid", "division": "divisionid", "statefips": "statefips"})
-    return w.publish("bridge", rows.orderBy("regionid", "divisionid", "statefips"))
+    return w.publish("bridge", sort_dimension(rows, ["regionid", "divisionid", "statefips"]))
 
 
 def load_cases_deaths(w: Warehouse, inputs: StagedInputs, loaddate: _dt.datetime | None = None, **_) -> int:

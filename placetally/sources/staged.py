@@ -106,3 +106,19 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
     )
+
+
+def scan_staged_csv(spark, paths, layout: StagedLayout) -> DataFrame:
+    """Accepted records of staged CSV files (``file_name, line_no`` and the
+    layout's typed fields), read with the load rules."""
+    from placetally.sources.lines import read_lines
+
+    return accepted_records(classify_lines(read_lines(spark, paths), layout), layout)
+
+
+def quarantine_rejects(spark, paths, layout: StagedLayout) -> DataFrame:
+    """Rejected lines of staged CSV files with the reason, for a quarantine
+    output."""
+    from placetally.sources.lines import read_lines
+
+    return rejected_lines(classify_lines(read_lines(spark, paths), layout))

@@ -112,3 +112,43 @@ def test_workbook_cells(spark):
     assert (rows[3].a, rows[3].b, rows[3].c, rows[3].d) == ("1", "0", "00", "  Rilmonzel Region ")
     assert (rows[4].a, rows[4].b, rows[4].d, rows[4].g) == (None, "2", "Iowa", None)
     assert rows[1].file_name == "states.xlsx"
+
+
+def test_staged_csv_scan_and_quarantine(spark):
+    from placetally.schemas import DAILY
+    from placetally.sources.staged import quarantine_rejects, scan_staged_csv
+
+    folder = tempfile.mkdtemp(prefix="staged-")
+    # Made-up staged file with a quoted record, a short record and damaged lines.
+    write(folder, "casesout_000.csv", (
+        "statefips,countyfips,reportdate,quantity,type\n"
+        '"19","19141",2020-02-01,3,c\n'
+        "19,19141,2020-02-02,3\n"
+        ",,,,\n"
+        "19,19141,2020-02-30,3,c\n"
+        "19,19141,2020-02-01,many,c\n"
+        "190,19141,2020-02-01,3,c\n"
+        "19,19141,2020-02-03,2,cc\n"
+    ))
+    accepted = sorted((r.line_no, r.statefips, r.reportdate.day, r.quantity, r.type)
+                      for r in scan_staged_csv(spark, folder, DAILY).collect())
+    assert accepted == [(2, "19", 1, 3, "c"), (3, "19", 2, 3, None)]
+    reasons = sorted((r.line_no, r.reason) for r in quarantine_rejects(spark, folder, DAILY).collect())
+    assert reasons == [(4, "all_null"), (5, "reportdate"), (6, "quantity"), (7, "statefips_length"), (8, "type_length")]
+
+
+def test_drop_empty_columns(spark):
+    from placetally.operators.projection import drop_empty_columns
+
+    df = spark.createDataFrame([(1, None, "a"), (2, None, None)], "k int, e string, v string")
+    assert drop_empty_columns(df).columns == ["k", "v"]
+    assert drop_empty_columns(df, ["v"]).columns == ["k", "e", "v"]
+
+
+def test_create_schema_gives_empty_tables(spark):
+    from placetally.plans.warehouse import Warehouse
+
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="schema-"))
+    assert len(w.create_schema()) == 8
+    assert w.create_schema() == []
+    assert w.table("cases").count() == 0 and w.table("counties").columns == ["statefips", "countyfips", "countyname"]
