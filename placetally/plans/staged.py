@@ -45,22 +45,38 @@ def known_records(records: DataFrame, counties: DataFrame) -> DataFrame:
     return semi_join_known_keys(records, counties, KEYS)
 
 
+# Lines of one file, county and measure are split into blocks of this many
+# line numbers, so no task holds more than one block however often a file
+# repeats a county.
+LATE_BLOCK_LINES = 4096
+
+
 def late_staged_records(records: DataFrame, counties: DataFrame) -> DataFrame:
     """Accepted records of known counties that come after a later-dated record
     of the same county and measure in the same file, with how many days late.
 
-    The window runs over one county and measure of one file; after the
-    known-county filter that holds at most a few rows per date.
+    The latest earlier date of a line is the greater of the latest date in
+    the earlier blocks of its group (a prefix maximum over a small table of
+    per-block maxima) and the running maximum before it in its own block.
     """
-    known = known_records(records, counties)
-    earlier = (
-        Window.partitionBy("file_name", "statefips", "countyfips", "type")
-        .orderBy("line_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    group = ["file_name", "statefips", "countyfips", "type"]
+    known = known_records(records, counties).withColumn(
+        "_block", F.floor(F.col("line_no") / F.lit(LATE_BLOCK_LINES))
+    )
+    block_max = known.groupBy(*group, "_block").agg(F.max("reportdate").alias("_block_max"))
+    earlier_blocks = Window.partitionBy(*group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = block_max.select(*group, "_block", F.max("_block_max").over(earlier_blocks).alias("_before_block"))
+    earlier_lines = (
+        Window.partitionBy(*group, "_block").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    in_block = known.withColumn("_in_block", F.max("reportdate").over(earlier_lines))
+    keys = [*group, "_block"]
+    joined = in_block.join(prefix, [in_block[k].eqNullSafe(prefix[k]) for k in keys]).select(
+        *[in_block[c] for c in in_block.columns], prefix["_before_block"]
     )
-    latest_before = F.max("reportdate").over(earlier)
+    latest = F.greatest("_in_block", "_before_block")
     return (
-        known.withColumn("_latest", latest_before)
+        joined.withColumn("_latest", latest)
         .filter(F.col("_latest") > F.col("reportdate"))
         .select(
             "file_name", "line_no", "statefips", "countyfips", "type", "reportdate",

@@ -55,3 +55,29 @@ def test_every_line_accepted_or_rejected_once(spark, lines):
             assert r.type is None or len(r.type) <= 1
         else:
             assert r.reason in DAILY.reasons()
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["19141", "22001"]), st.sampled_from(["c", "d"]),
+                          st.integers(min_value=0, max_value=40)), min_size=1, max_size=40))
+def test_late_records_match_brute_force(spark, records):
+    import placetally.plans.staged as staged_plan
+
+    # Made-up accepted records of one file; blocks of 3 lines force prefixes across blocks.
+    rows = [("f.csv", i + 2, "19" if c == "19141" else "22", c, START + dt.timedelta(days=d), 1, t)
+            for i, (c, t, d) in enumerate(records)]
+    df = spark.createDataFrame(rows, "file_name string, line_no bigint, statefips string, countyfips string, "
+                                     "reportdate date, quantity bigint, type string")
+    counties = spark.createDataFrame([("19", "19141"), ("22", "22001")], "statefips string, countyfips string")
+    saved = staged_plan.LATE_BLOCK_LINES
+    staged_plan.LATE_BLOCK_LINES = 3
+    try:
+        got = sorted((r.line_no, r.lag_days) for r in staged_plan.late_staged_records(df, counties).collect())
+    finally:
+        staged_plan.LATE_BLOCK_LINES = saved
+    want = []
+    for i, (_, line, _, county, date, _, kind) in enumerate(rows):
+        before = [r[4] for r in rows[:i] if r[3] == county and r[6] == kind]
+        if before and max(before) > date:
+            want.append((line, (max(before) - date).days))
+    assert got == sorted(want)
