@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.llm import language_profiles, piece_tokenizer, quality_rules, sequence_packing
+from placetally.llm import language_profiles, piece_tokenizer, quality_rules, sequence_packing, warc
 from placetally.sources.tables import read_table
 
 #: Id that closes every packed document.
@@ -59,3 +59,11 @@ def measure_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of every document and whether it passes the rules."""
     docs = read_table(spark, folder, "documents")
     return docs.select("doc_id", quality_rules.measure(F.col("text")).alias("found")).select("doc_id", "found.*")
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives and read every record back."""
+    archives = warc.write_archives(read_table(spark, folder, "pages"), "page_id", "url", "html")
+    return warc.read_archives(archives).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
+    )
