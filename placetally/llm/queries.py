@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.llm import language_profiles, piece_tokenizer, quality_rules, sequence_packing, warc
+from placetally.llm import language_profiles, piece_tokenizer, quality_rules, sequence_packing, similarity_join, warc
 from placetally.sources.tables import read_table
 
 #: Id that closes every packed document.
@@ -67,3 +67,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.read_archives(archives).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "problem"
     )
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles."""
+    return similarity_join.near_duplicates(read_table(spark, folder, "documents"), words=3, similar=90)
