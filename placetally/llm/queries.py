@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.llm import language_profiles, piece_tokenizer, quality_rules, sequence_packing, similarity_join, warc
+from placetally.llm import language_profiles, line_dedup, personal_data, piece_tokenizer, quality_rules, sequence_packing, similarity_join, warc
 from placetally.sources.tables import read_table
 
 #: Id that closes every packed document.
@@ -72,3 +72,30 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word shingles."""
     return similarity_join.near_duplicates(read_table(spark, folder, "documents"), words=3, similar=90)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, by format and by context."""
+    found = personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+    def listed(spans):
+        """Spans as kind:start:end, by kind in its usual order, then start."""
+        order = F.array(*map(F.lit, personal_data.KINDS))
+        rows = F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(order, s["kind"]), s["start"], s["end"], s["kind"])))
+        return F.array_join(F.transform(rows, lambda r: F.concat_ws(":", r["kind"], r["start"], r["end"])), ",")
+
+    return found.select(
+        "doc_id", *(count_kind("known", kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(listed(F.col("known")), 256).alias("base_sha256"), listed(F.concat("known", "learned")).alias("spans"),
+    )
+
+
+def count_kind(spans: str, kind: str):
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one holds too."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeats(docs)
