@@ -45,7 +45,10 @@ def _pool(tokenizer: str) -> WordPool:
         loaded = tokenizers.Tokenizer.from_str(tokenizer)
 
         def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids = [e.ids for e in loaded.encode_batch_fast(words, add_special_tokens=False)]
+            ids = [
+                e.ids for k in range(0, len(words), 2000)  # encodings take far more memory than their ids
+                for e in loaded.encode_batch_fast(words[k:k + 2000], add_special_tokens=False)
+            ]
             return np.array([i for some in ids for i in some], np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
 
         _POOLS[tokenizer] = WordPool(encode_words)
@@ -64,7 +67,6 @@ def token_ids(text: Column, tokenizer: str, end: int) -> Column:
         pool = _pool(tokenizer)
         flats, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for some in slices([t or "" for t in texts.to_pylist()]):
-            # The last word of each text is a mark that becomes the end token.
             flat, counts = pool.ids([t.replace("\n", " ").split(" ") for t in some])
             flats.append(np.insert(flat, np.cumsum(counts), end))
             sizes.append(counts + 1)
@@ -77,9 +79,11 @@ def token_ids(text: Column, tokenizer: str, end: int) -> Column:
 def ids_checksum(ids: Column) -> Column:
     """CRC-32 of token ids written as little-endian 32-bit numbers."""
 
-    @F.pandas_udf("bigint")
-    def checksum(lists: pd.Series) -> pd.Series:
-        return pd.Series([zlib.crc32(np.asarray(some, "<u4")) for some in lists], dtype="int64")
+    @F.arrow_udf("bigint")
+    def checksum(lists: pa.Array) -> pa.Array:
+        flat = np.asarray(lists.flatten()).astype("<u4", copy=False)
+        ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
+        return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
 
     return checksum(ids)
 
