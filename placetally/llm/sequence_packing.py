@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from bisect import bisect_left, insort
 
@@ -34,6 +35,9 @@ SEQUENCE = 4096
 DISTRICT = 4096
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 8, 4
 
+#: A stop or comma between a letter or digit and white space is a token of its own.
+_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+
 _POOLS: dict[str, WordPool] = {}
 
 
@@ -44,22 +48,48 @@ def _pool(tokenizer: str) -> WordPool:
 
         loaded = tokenizers.Tokenizer.from_str(tokenizer)
 
+        closes = np.zeros(loaded.get_vocab_size(), bool)
+        closes[[i for piece, i in loaded.get_vocab().items() if piece.endswith("</w>")]] = True
+
+        def ids_of(texts: list[str]) -> list[list[int]]:
+            return [e.ids for e in loaded.encode_batch_fast(texts, add_special_tokens=False)]
+
         def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            ids = [
-                e.ids for k in range(0, len(words), 2000)  # encodings take far more memory than their ids
-                for e in loaded.encode_batch_fast(words[k:k + 2000], add_special_tokens=False)
-            ]
-            return np.array([i for some in ids for i in some], np.int32), np.fromiter(map(len, ids), np.int64, len(ids))
+            found: list = [None] * len(words)
+            # Words of letters only end with a closing piece, so many can share a call.
+            plain = [k for k, word in enumerate(words) if word.isalpha()]
+            for at in range(0, len(plain), 2000):
+                some = plain[at:at + 2000]
+                flat = np.array(ids_of([" ".join(words[k] for k in some)])[0], np.int32)
+                ends = np.flatnonzero(closes[flat]) + 1
+                if len(ends) == len(some):
+                    for k, ids in zip(some, np.split(flat, ends[:-1]), strict=True):
+                        found[k] = ids
+            rest = [k for k, ids in enumerate(found) if ids is None]
+            for at in range(0, len(rest), 2000):
+                some = rest[at:at + 2000]
+                for k, ids in zip(some, ids_of([words[k] for k in some]), strict=True):
+                    found[k] = np.array(ids, np.int32)
+            return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
         _POOLS[tokenizer] = WordPool(encode_words)
     return _POOLS[tokenizer]
 
 
+def _words(text: str) -> list[str]:
+    """Words that are encoded one by one; the tokenizer ignores case, so fewer
+    distinct ones remain in lower case (but for two letters with forms of their own)."""
+    if "Σ" in text or "İ" in text:
+        return text.replace("\n", " ").split(" ")
+    text = _STOP.sub(r" \1", text).replace("\n", " ")
+    return text.lower().split(" ")
+
+
 def token_ids(text: Column, tokenizer: str, end: int) -> Column:
     """Token ids of a text column, followed by the id ``end``.
 
     ``tokenizer`` is the content of a tokenizer file that splits text at white
-    space and drops it, so that words can be encoded one by one.
+    space, which it drops like case, so that words can be encoded one by one.
     """
 
     @F.arrow_udf("array<int>")
@@ -67,7 +97,7 @@ def token_ids(text: Column, tokenizer: str, end: int) -> Column:
         pool = _pool(tokenizer)
         flats, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
         for some in slices([t or "" for t in texts.to_pylist()]):
-            flat, counts = pool.ids([t.replace("\n", " ").split(" ") for t in some])
+            flat, counts = pool.ids([_words(t) for t in some])
             flats.append(np.insert(flat, np.cumsum(counts), end))
             sizes.append(counts + 1)
         offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)

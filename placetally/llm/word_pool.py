@@ -14,7 +14,7 @@ from itertools import chain, islice
 import numpy as np
 
 #: Distinct words remembered before the pool starts afresh (bounds its memory).
-POOL_WORDS = 150_000
+POOL_WORDS = 250_000
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
