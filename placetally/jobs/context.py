@@ -1,7 +1,7 @@
 """Outputs shared by the jobs of one input folder within a session.
 
 Staged files and the refreshed warehouse are built once per session and
-input folder and then reused by every job that reads them, the way a team
+state of the input folder (its files' names, sizes and times) and then reused by every job that reads them, the way a team
 refreshes its warehouse once and queries it many times. Jobs that change
 tables (single-step loads, merges, streaming loads) work on a private copy so
 the shared warehouse always holds exactly one full refresh.
@@ -18,6 +18,7 @@ from placetally.plans.warehouse import StagedInputs, Warehouse, run_data_load, r
 from placetally.session import fresh_folder
 from placetally.sources.lines import read_lines
 from placetally.sources.staged import write_csv
+from placetally.sources.store import files_state
 from placetally.sources.tables import read_table
 
 
@@ -38,7 +39,9 @@ _KEPT: dict[tuple[str, str, str], list[str]] = {}
 
 
 def _key(spark: SparkSession, folder: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, folder.rstrip("/")
+    """Names a folder in its present state: what was built from earlier inputs
+    is not found again once any file is added, replaced or removed."""
+    return spark.sparkContext.applicationId, f"{folder.rstrip('/')}@{files_state(spark, folder)}"
 
 
 def write_staged(spark: SparkSession, folder: str, name: str, df: DataFrame) -> str:
@@ -118,8 +121,7 @@ def private_steps(spark: SparkSession, folder: str, steps: list[int]) -> Warehou
 
 def kept_columns(spark: SparkSession, folder: str, table: str) -> list[str]:
     """The non-empty date columns of a feed table of ``folder`` (by their
-    positional names), found once per session: an input table does not change
-    while jobs read it, and this is its metadata, not its rows."""
+    positional names), found once per session and state of the folder."""
     key = (*_key(spark, folder), table)
     if key not in _KEPT:
         frame = feeds.rename_by_position(read_table(spark, folder, table), feeds.ID_COLUMNS)

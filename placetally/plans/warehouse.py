@@ -114,17 +114,25 @@ class Warehouse:
                 created.append(spec.name)
         return created
 
-    def publish(self, name: str, df: DataFrame) -> int:
-        """Write, audit and publish ``df`` as table ``name``; raises
-        ``StepFailure`` (after committing an empty table) when a check fails."""
+    def stage_checked(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Write and audit ``df`` as a version of table ``name`` that is not
+        yet live; raises ``StepFailure`` when a check fails."""
         spec = schemas.TABLES[name]
         version = self.tables.stage(name, _cast_to(df, spec), BUCKETED.get(name, ()))
         written = self.tables.read_staged(name, version, spec.schema)
         rows, clean = self._audit(written, spec)
         if not clean:
-            problem = self._first_problem(written, spec)
+            raise StepFailure(*self._first_problem(written, spec))
+        return version, rows
+
+    def publish(self, name: str, df: DataFrame) -> int:
+        """Load ``df`` as table ``name``: the checked version replaces the live
+        one; after a failed check the table is empty and ``StepFailure`` raised."""
+        try:
+            version, rows = self.stage_checked(name, df)
+        except StepFailure:
             self.empty(name)
-            raise StepFailure(*problem)
+            raise
         self.tables.commit(name, version)
         return rows
 
@@ -185,18 +193,17 @@ class Warehouse:
 
     def log_error(self, run_id: str, step_no: int, step: str, code: str, message: str) -> None:
         path = f"{self.root}/error_log/run_id={run_id}/step_no={step_no}"
-        if store.exists(self.spark, path):
+        if store.exists(self.spark, f"{path}/_SUCCESS"):
             return
         row = [(step, _dt.datetime.now(), code, message[:MESSAGE_CHARS])]
-        self.spark.createDataFrame(row, schemas.ERROR_LOG.schema).write.parquet(path)
+        self.spark.createDataFrame(row, schemas.ERROR_LOG.schema).write.mode("overwrite").parquet(path)
 
     def error_log(self) -> DataFrame:
         path = f"{self.root}/error_log"
+        schema = T.StructType([*schemas.ERROR_LOG.schema.fields]).add("run_id", T.StringType()).add("step_no", T.IntegerType())
         if not store.exists(self.spark, path):
-            return self.spark.createDataFrame(
-                [], schemas.ERROR_LOG.schema.add("run_id", T.StringType()).add("step_no", T.IntegerType())
-            )
-        return self.spark.read.parquet(path)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def scratch(self, purpose: str) -> str:
         return f"{self.root}/_scratch/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -327,13 +334,15 @@ def run_step(w: Warehouse, inputs: StagedInputs, run_id: str, step_no: int,
     try:
         rows = fn(w, inputs, loaddate=loaddate)
         return {"step": name, "step_no": step_no, "status": "ok", "rows_written": rows, "error_message": None}
-    except StepFailure as exc:
+    except StepFailure as exc:  # a failed check has emptied its own table
         code, message = exc.code, exc.message
+        stale = code == "STAGED_FILE_MISSING"
     except Exception as exc:  # any Spark or I/O error fails the step, not the run
         code, message = _error_code(exc), str(exc).strip().splitlines()[0] if str(exc).strip() else repr(exc)
-        if name != "update_average_deaths":
-            for t in tables:
-                w.empty(t)
+        stale = name != "update_average_deaths"  # which leaves the table it updates as it was
+    if stale:
+        for t in tables:
+            w.empty(t)
     message = message[:MESSAGE_CHARS]
     w.log_error(run_id, step_no, name, code, message)
     rows = sum(w.rows(t) for t in tables)

@@ -44,6 +44,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def files_state(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and times of all files under ``folder``."""
+    fs, p = _fs(spark, folder)
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created for its own scratch use."""
     fs, p = _fs(spark, path)
@@ -51,12 +61,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (and its parent folders)."""
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically: a temporary name, then a rename."""
     fs, p = _fs(spark, path)
@@ -65,9 +69,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    # One rename that replaces the old file: a stop leaves the old or the new text.
+    replace = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(replace, 1)
+    options[0] = replace.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri()).rename(fs.makeQualified(tmp), fs.makeQualified(p), options)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
