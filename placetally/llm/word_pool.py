@@ -14,7 +14,7 @@ from itertools import chain, islice
 import numpy as np
 
 #: Distinct words remembered before the pool starts afresh (bounds its memory).
-POOL_WORDS = 250_000
+POOL_WORDS = 400_000
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -62,7 +62,7 @@ class WordPool:
         return gather(self.flat, self.starts[words], lengths), np.diff(ends)
 
 
-def slices(texts: list, most: int = 1_000_000):
+def slices(texts: list, most: int = 3_000_000):
     """Split a batch into runs of about ``most`` characters, to bound memory."""
     start = size = 0
     for i, text in enumerate(texts):
