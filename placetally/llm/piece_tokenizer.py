@@ -18,10 +18,11 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from placetally.llm.word_pool import WordPool, gather, slices
+from placetally.llm.word_pool import WordPool, gather, lots
 
 SPACE = "▁"
 _SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -93,10 +94,13 @@ class PieceModel:
         word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
         symbol = symbol_of[inverse] if len(codes) else np.empty(0, np.int64)
         done_word, done_symbol = [], []
+        rank, merged = np.full(len(symbol), _NO_PAIR), np.zeros(len(symbol), np.int64)
+        stale = np.arange(len(symbol) - 1)
         while len(symbol):
-            rank, merged = self.rank(symbol[:-1], symbol[1:])
-            rank = np.append(np.where(word[:-1] == word[1:], rank, _NO_PAIR), _NO_PAIR)
-            merged = np.append(merged, 0)
+            # Only pairs next to a merge of the last round have a new rank.
+            inside = stale[word[stale] == word[stale + 1]]
+            rank[stale] = _NO_PAIR
+            rank[inside], merged[inside] = self.rank(symbol[inside], symbol[inside + 1])
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             sizes = np.diff(np.append(first, len(word)))
             best = np.repeat(np.minimum.reduceat(rank, first), sizes)
@@ -110,7 +114,9 @@ class PieceModel:
             take = self._merges(word, symbol, rank, merged, best)
             symbol = np.where(take, merged, symbol)
             keep = np.append(True, ~take[:-1])
-            word, symbol = word[keep], symbol[keep]
+            word, symbol, rank, merged, take = (x[keep] for x in (word, symbol, rank, merged, take))
+            stale = np.flatnonzero((take | np.append(take[1:], False))[:-1])
+            rank[-1] = _NO_PAIR
         word = np.concatenate([np.empty(0, np.int64), *done_word])
         symbol = np.concatenate([np.empty(0, np.int64), *done_symbol])
         order = np.argsort(word, kind="stable")
@@ -202,13 +208,19 @@ def _load(model: bytes) -> tuple[PieceModel, WordPool]:
     return _LOADED[model]
 
 
-def _words(text: str | None) -> list[str]:
-    """The words of a text, each without the space before it."""
-    if not text:
-        return []
-    if SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
-        return [word[1:] for word in _SEGMENTS.findall(SPACE + text.replace(" ", SPACE))]
-    return text.split(" ")
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The words of texts, each without the space before it."""
+    words = pc.split_pattern(texts, " ")
+    odd = pc.match_substring_regex(texts, f"{SPACE}|  |^ | $|^$")
+    if not pc.any(odd).as_py():
+        return words
+    spaced = [
+        [word[1:] for word in _SEGMENTS.findall(SPACE + text.replace(" ", SPACE))] if text else []
+        for text in texts.filter(odd).to_pylist()
+    ]
+    at = np.arange(len(texts))
+    at[np.asarray(odd)] = len(texts) + np.arange(len(spaced))
+    return pa.concat_arrays([words, pa.array(spaced, words.type)]).take(pa.array(at))
 
 
 def encode(text: Column, model: bytes) -> Column:
@@ -221,7 +233,7 @@ def encode(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         _, pool = _load(model)
-        parts = [pool.ids([_words(t) for t in some]) for some in slices([t or "" for t in texts.to_pylist()])]
+        parts = [pool.ids(_words(some)) for some in lots(texts)]
         counts = np.concatenate([np.empty(0, np.int64), *(n for _, n in parts)])
         flat = np.concatenate([np.empty(0, np.int32), *(f for f, _ in parts)])
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

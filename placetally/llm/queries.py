@@ -38,7 +38,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_rows(docs: DataFrame) -> DataFrame:
     pieces = sequence_packing.cut(docs, tokenizer_file("word_bpe_49k.json").decode(), END_TOKEN)
-    checked = pieces.withColumn("ids_crc32", sequence_packing.ids_checksum(F.col("ids"))).drop("ids")
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return sequence_packing.pack(checked)
 
 

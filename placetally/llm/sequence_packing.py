@@ -18,115 +18,111 @@ from __future__ import annotations
 import math
 import random
 import re
-import zlib
 from bisect import bisect_left, insort
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.llm.scratch import written
-from placetally.llm.word_pool import WordPool, slices
+from placetally.llm.word_pool import WordPool, lots
 
 SEQUENCE = 4096
 #: Pieces that are packed together.
 DISTRICT = 4096
 ISLANDS, EPOCHS, GENERATIONS, POPULATION = 2, 2, 8, 4
 
-#: A stop or comma between a letter or digit and white space is a token of its own.
-_STOP = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+#: Words that the tokenizer does not split further, so that its model alone can encode them.
+_PLAIN = re.compile(r"[a-zß-öø-ÿÀ-ÖØ-Þ]+|[0-9]|[!-/:-@\[-`{-~]+")
+#: The model reads UTF-8 bytes as characters: printable ones of Latin-1 stand for
+#: themselves, the others for the characters from 256 on.
+_BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+#: Marks other than the apostrophe, which can belong to the letters after it.
+_MARK = r"[!-&(-/:-@\[-`{-~]"
 
-_POOLS: dict[str, WordPool] = {}
+_POOLS: dict[str, tuple[WordPool, str]] = {}
 
 
-def _pool(tokenizer: str) -> WordPool:
-    """Token ids per word, kept within a Python worker."""
+def _pool(tokenizer: str) -> tuple[WordPool, str]:
+    """Token ids per word, kept within a Python worker, and a pattern of texts
+    in which case or marks must stay as they are."""
     if tokenizer not in _POOLS:
         import tokenizers
 
         loaded = tokenizers.Tokenizer.from_str(tokenizer)
-
-        closes = np.zeros(loaded.get_vocab_size(), bool)
-        closes[[i for piece, i in loaded.get_vocab().items() if piece.endswith("</w>")]] = True
-
-        def ids_of(texts: list[str]) -> list[list[int]]:
-            return [e.ids for e in loaded.encode_batch_fast(texts, add_special_tokens=False)]
+        model = loaded.model
 
         def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found: list = [None] * len(words)
-            # Words of letters only end with a closing piece, so many can share a call.
-            plain = [k for k, word in enumerate(words) if word.isalpha()]
-            for at in range(0, len(plain), 2000):
-                some = plain[at:at + 2000]
-                flat = np.array(ids_of([" ".join(words[k] for k in some)])[0], np.int32)
-                ends = np.flatnonzero(closes[flat]) + 1
-                if len(ends) == len(some):
-                    for k, ids in zip(some, np.split(flat, ends[:-1]), strict=True):
-                        found[k] = ids
+            found = [
+                [t.id for t in model.tokenize(word if word.isascii() else word.lower().encode().decode("latin-1").translate(_BYTES))]
+                if _PLAIN.fullmatch(word) else None
+                for word in words
+            ]
             rest = [k for k, ids in enumerate(found) if ids is None]
             for at in range(0, len(rest), 2000):
                 some = rest[at:at + 2000]
-                for k, ids in zip(some, ids_of([words[k] for k in some]), strict=True):
-                    found[k] = np.array(ids, np.int32)
-            return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
-
-        _POOLS[tokenizer] = WordPool(encode_words)
+                encoded = loaded.encode_batch_fast([words[k] for k in some], add_special_tokens=False)
+                for k, e in zip(some, encoded, strict=True):
+                    found[k] = e.ids
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
+
+        # Special tokens written out in a text, and capitals with an accent of their own.
+        special = [re.escape(token.content) for token in loaded.get_added_tokens_decoder().values()]
+        _POOLS[tokenizer] = WordPool(encode_words), "(?i:" + "|".join([*special, r"[a-z]\pM"]) + ")"
     return _POOLS[tokenizer]
 
 
-def _words(text: str) -> list[str]:
-    """Words that are encoded one by one; the tokenizer ignores case, so fewer
-    distinct ones remain in lower case (but for two letters with forms of their own)."""
-    if "Σ" in text or "İ" in text:
-        return text.replace("\n", " ").split(" ")
-    text = _STOP.sub(r" \1", text).replace("\n", " ")
-    return text.lower().split(" ")
-
-
-def token_ids(text: Column, tokenizer: str, end: int) -> Column:
-    """Token ids of a text column, followed by the id ``end``.
+def _words(texts: pa.Array, fixed: str) -> pa.ListArray:
+    """Words that can be encoded one by one.
 
-    ``tokenizer`` is the content of a tokenizer file that splits text at white
-    space, which it drops like case, so that words can be encoded one by one.
+    The tokenizer ignores case and splits between letters, digits and marks;
+    doing so first leaves far fewer distinct words.
     """
+    parted = pc.ascii_lower(texts)
+    for pattern, spaced in (
+        (f"([a-z])({_MARK})", r"\1 \2"), (f"({_MARK})([a-z])", r"\1 \2"), ("([0-9])", r" \1 "),
+    ):
+        parted = pc.replace_substring_regex(parted, pattern, spaced)
+    parted = pc.if_else(pc.match_substring_regex(texts, fixed), texts, parted)
+    return pc.split_pattern(pc.replace_substring(parted, "\n", " "), " ")
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        pool = _pool(tokenizer)
-        flats, sizes = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for some in slices([t or "" for t in texts.to_pylist()]):
-            flat, counts = pool.ids([_words(t) for t in some])
-            flats.append(np.insert(flat, np.cumsum(counts), end))
-            sizes.append(counts + 1)
-        offsets = np.concatenate([[0], np.cumsum(np.concatenate(sizes))]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(flats)))
-
-    return ids(text)
 
+def token_pieces(text: Column, tokenizer: str, end: int) -> Column:
+    """Token ids of a text column, followed by the id ``end``, in pieces of at
+    most ``SEQUENCE`` ids, each written as little-endian 32-bit numbers.
 
-def ids_checksum(ids: Column) -> Column:
-    """CRC-32 of token ids written as little-endian 32-bit numbers."""
+    ``tokenizer`` is the content of a tokenizer file that splits text at white
+    space, which it drops like case, and between letters, digits and marks.
+    """
 
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        flat = np.asarray(lists.flatten()).astype("<u4", copy=False)
-        ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
-        return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.int64())
+    @F.arrow_udf("array<binary>")
+    def pieces(texts: pa.Array) -> pa.Array:
+        pool, fixed = _pool(tokenizer)
+        found = []
+        for some in lots(texts):
+            flat, counts = pool.ids(_words(some, fixed))
+            ends = np.cumsum(counts)
+            data = np.insert(flat, ends, end).astype("<u4", copy=False)
+            ends += np.arange(1, len(ends) + 1)
+            for first, last in zip((ends - counts - 1).tolist(), ends.tolist(), strict=True):
+                found.append([data[at:min(at + SEQUENCE, last)].tobytes() for at in range(first, last, SEQUENCE)])
+        return pa.array(found, pa.list_(pa.binary()))
 
-    return checksum(ids)
+    return pieces(text)
 
 
 def cut(docs: DataFrame, tokenizer: str, end: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Pieces of at most ``SEQUENCE`` tokens: doc_id, piece, start, length, ids."""
-    ids = docs.select(F.col(doc_id).alias("doc_id"), token_ids(F.col(text), tokenizer, end).alias("all_ids"))
-    last = F.floor((F.size("all_ids") - 1) / SEQUENCE).cast("int")
-    pieces = ids.select("doc_id", "all_ids", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
-    part = F.slice("all_ids", F.col("piece") * SEQUENCE + 1, SEQUENCE)
+    """Pieces of at most ``SEQUENCE`` tokens: doc_id, piece, start, length, ids
+    (little-endian 32-bit numbers)."""
+    pieces = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(token_pieces(F.col(text), tokenizer, end)).alias("piece", "ids"))
     return pieces.select(
         "doc_id", "piece", (F.col("piece").cast("long") * SEQUENCE).alias("start"),
-        F.size(part).cast("long").alias("length"), part.alias("ids"),
+        (F.octet_length("ids") / 4).cast("long").alias("length"), "ids",
     )
 
 

@@ -8,10 +8,12 @@ texts by gathering from it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import chain, islice
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Distinct words remembered before the pool starts afresh (bounds its memory).
 POOL_WORDS = 400_000
@@ -45,13 +47,16 @@ class WordPool:
         self.starts = np.empty(0, np.int64)
         self.lengths = np.empty(0, np.int64)
 
-    def ids(self, texts: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Flat token ids of texts given as word lists, and tokens per text."""
+    def ids(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Flat token ids of texts given as lists of words, and tokens per text."""
         if len(self.index) > POOL_WORDS:
             self._clear()
         known = len(self.index)
-        counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        words = np.fromiter(map(self.index.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
+        counts = np.asarray(texts.value_lengths()).astype(np.int64)
+        coded = texts.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.index.__getitem__, distinct), np.int64, len(distinct))
+        words = numbers[np.asarray(coded.indices)]
         if len(self.index) > known:
             flat, lengths = self.encode_words(list(islice(self.index, known, None)))
             self.starts = np.concatenate([self.starts, len(self.flat) + np.cumsum(lengths) - lengths])
@@ -62,8 +67,19 @@ class WordPool:
         return gather(self.flat, self.starts[words], lengths), np.diff(ends)
 
 
-def slices(texts: list, most: int = 3_000_000):
-    """Split a batch into runs of about ``most`` characters, to bound memory."""
+def lots(texts: pa.Array, most: int = 3_000_000) -> Iterator[pa.Array]:
+    """Split a column of texts, nulls made empty, into runs of about ``most``
+    bytes, to bound memory."""
+    texts = texts.fill_null("")
+    lot = np.cumsum(np.asarray(pc.binary_length(texts)).astype(np.int64)) // most
+    ends = [0, *(np.flatnonzero(np.diff(lot)) + 1).tolist(), len(texts)]
+    for start, end in zip(ends[:-1], ends[1:], strict=True):
+        if end > start:
+            yield texts.slice(start, end - start)
+
+
+def slices(texts: list, most: int = 3_000_000) -> Iterator[list]:
+    """The same for a list of texts without nulls."""
     start = size = 0
     for i, text in enumerate(texts):
         size += len(text)

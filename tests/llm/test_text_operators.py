@@ -138,6 +138,26 @@ def test_damaged_archives_lose_only_the_damaged_record(packed):
     assert [(a, b) for a, b, _, block in found if block is None] == [(sum(map(len, parts[:4])), sum(map(len, parts[:5])))]
 
 
+def test_pieces_of_documents_hold_the_tokenizers_ids(spark):
+    import tokenizers
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        content = file.read()
+    library = tokenizers.Tokenizer.from_str(content)
+    # Made up for the test: marks, special tokens and accents where words are told apart.
+    texts = [
+        None, "", " \n ", "Don't! 'tis.s it's 3.14e-5x U.S.A.", "a<|endoftext|>b <|ENDOFTEXT|> c", "J\u030c T\u0308x a=\u0338b",
+        "ΑΣ İstanbul ß É déjà ½ 東京。tokyo", "x\ty\r\nz\x00q", "long.Word 7, " * 3000,
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found: dict[int, list[int]] = {}
+    for row in sequence_packing.cut(docs, content, end=1).orderBy("doc_id", "piece").collect():
+        ids = found.setdefault(row["doc_id"], [])
+        assert row["start"] == len(ids) and row["length"] == len(row["ids"]) // 4 <= sequence_packing.SEQUENCE
+        ids += np.frombuffer(row["ids"], "<u4").tolist()
+    assert found == {k: [*library.encode(text or "", add_special_tokens=False).ids, 1] for k, text in enumerate(texts)}
+
+
 def test_packing_is_complete_and_gapless(spark):
     rng = random.Random(7)
     rows = [(i, rng.randint(1, 4096)) for i in range(500)]
