@@ -67,7 +67,7 @@ class WordPool:
         return gather(self.flat, self.starts[words], lengths), np.diff(ends)
 
 
-def lots(texts: pa.Array, most: int = 3_000_000) -> Iterator[pa.Array]:
+def lots(texts: pa.Array, most: int = 8_000_000) -> Iterator[pa.Array]:
     """Split a column of texts, nulls made empty, into runs of about ``most``
     bytes, to bound memory."""
     texts = texts.fill_null("")
