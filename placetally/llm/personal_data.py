@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from placetally.llm.scratch import written
 
 KINDS = ("email", "ip", "card", "phone")
-_PART = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
+_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _FORMATS = {
     # \G: a match may begin right after the last one, in the middle of a run.
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",

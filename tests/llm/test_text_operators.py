@@ -105,6 +105,13 @@ def test_repeated_passage_goes_everywhere_but_first(spark, odd_rows):
     assert line_dedup.remove_repeats(odd_rows).count() == len(ODD)
 
 
+def test_ip_addresses_may_have_zero_parts(spark):
+    good = ["10.0.0.1", "192.168.0.1", "127.0.0.1", "0.0.0.0", "8.8.8.8", "1.00.007.255"]
+    rows = [(i, f"host {address} is up") for i, address in enumerate([*good, "1.2.3.256", "1.0256.3.4"])]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()
+    assert [[s["value"] for s in row["known"]] for row in found] == [*([address] for address in good), [], []]
+
+
 def test_context_finds_unseen_identifiers(spark):
     rows = [(i, f"please call +1 (555) 010-{i:04d} today") for i in range(100)]
     rows += [(500, "please call 5550109999 today"), (501, "built in 20240131 batches"), (502, None)]
