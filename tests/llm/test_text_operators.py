@@ -105,6 +105,19 @@ def test_repeated_passage_goes_everywhere_but_first(spark, odd_rows):
     assert line_dedup.remove_repeats(odd_rows).count() == len(ODD)
 
 
+def test_repeated_passages_go_whole(spark):
+    rng, rows, left = random.Random(8), [], {}
+    for lines in range(1, 6):
+        for size in (51, 60, 75, 100):
+            parts = [words(rng, size // lines + (k < size % lines)) + "." for k in range(lines)]
+            for copy in range(3):
+                before, after = words(rng, 20) + ".\n", words(rng, 20)
+                left[len(rows)] = before + ("" if copy else "\n".join(parts) + "\n") + after
+                rows.append((len(rows), before + "\n".join(parts) + "\n" + after))
+    result = line_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {row["doc_id"]: " ".join(row["text"].split()) for row in result} == {i: " ".join(text.split()) for i, text in left.items()}
+
+
 def test_ip_addresses_may_have_zero_parts(spark):
     good = ["10.0.0.1", "192.168.0.1", "127.0.0.1", "0.0.0.0", "8.8.8.8", "1.00.007.255"]
     rows = [(i, f"host {address} is up") for i, address in enumerate([*good, "1.2.3.256", "1.0256.3.4"])]
