@@ -106,14 +106,15 @@ def test_repeated_passage_goes_everywhere_but_first(spark, odd_rows):
 
 
 def test_repeated_passages_go_whole(spark):
+    """Passages of every length in lines, with other white space in the first copy."""
     rng, rows, left = random.Random(8), [], {}
     for lines in range(1, 6):
         for size in (51, 60, 75, 100):
             parts = [words(rng, size // lines + (k < size % lines)) + "." for k in range(lines)]
-            for copy in range(3):
+            for between in (" \r\n", "\n", " ", "\n"):
                 before, after = words(rng, 20) + ".\n", words(rng, 20)
-                left[len(rows)] = before + ("" if copy else "\n".join(parts) + "\n") + after
-                rows.append((len(rows), before + "\n".join(parts) + "\n" + after))
+                left[len(rows)] = before + (between.join(parts) + "\n" if between == " \r\n" else "") + after
+                rows.append((len(rows), before + between.join(parts) + "\n" + after))
     result = line_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {row["doc_id"]: " ".join(row["text"].split()) for row in result} == {i: " ".join(text.split()) for i, text in left.items()}
 
