@@ -119,6 +119,16 @@ def test_repeated_passages_go_whole(spark):
     assert {row["doc_id"]: " ".join(row["text"].split()) for row in result} == {i: " ".join(text.split()) for i, text in left.items()}
 
 
+@pytest.mark.parametrize("passage", [
+    "这个城市的图书馆每天早上九点开门。读者可以免费借阅所有的书籍和杂志。",
+    "図書館は毎朝九時に開きます。本と雑誌は誰でも無料で借りられます。",
+    "ห้องสมุดของเมืองเปิดทุกวันเวลาเก้าโมงเช้า\nผู้อ่านสามารถยืมหนังสือและนิตยสารได้ฟรี\n",
+])
+def test_passages_without_spaces_are_compared(passage):
+    first, second = ({run: (a, b) for a, b, run in line_dedup.runs(line_dedup.split_lines(text))} for text in (f"one\n{passage}two", f"{passage}three"))
+    assert [second[run] for run in first.keys() & second.keys()] == [(0, 2)]
+
+
 def test_ip_addresses_may_have_zero_parts(spark):
     good = ["10.0.0.1", "192.168.0.1", "127.0.0.1", "0.0.0.0", "8.8.8.8", "1.00.007.255"]
     rows = [(i, f"host {address} is up") for i, address in enumerate([*good, "1.2.3.256", "1.0256.3.4"])]
