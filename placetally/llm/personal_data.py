@@ -4,9 +4,12 @@ E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their format. These seeds show which words stand before and after personal
 data. Those words are lexical patterns; patterns and the strings they surround
 form a graph, on which Spark scores both in turn: a pattern by the share of
-known personal data among its strings, a string by the patterns around it.
-Other strings with many digits that reach a high score are personal data too,
-of the kind their patterns mostly show, and then support further patterns.
+known personal data among its known strings, a string by its best pattern.
+Numbers too short to identify anyone are known not to be personal data. Some
+known strings are held out from learning; they show from which score on
+strings are personal data. Other strings with many digits that reach it are
+personal data too, of the kind their best pattern mostly shows, and then
+support further patterns.
 
 Positions are code points. Texts are matched in single passes without
 backtracking over long runs.
@@ -31,12 +34,15 @@ _FORMATS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Other strings that may be identifiers: a word with this many digits.
+#: Other strings that may be identifiers: a word, or short groups of digits with
+#: single spaces between them, with this many digits. Those with fewer are plain numbers.
 LEAST_DIGITS = 6
-_OTHER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
-#: Rounds over the graph; the score from which a string counts; and how many
-#: unknown strings every pattern is assumed to surround besides the seen ones.
-ROUNDS, SURE, DOUBT = 3, 0.9, 5.0
+_GROUP = r"[(]?[0-9]{2,5}+[)]?(?:[.-][0-9]{2,5}+)*+"
+_OTHER = rf"(?<!\S)(?:{_GROUP}(?:\x20{_GROUP}){{1,4}}+(?![^\s.,;:!?])|[^\s0-9]*+[0-9]\S*+)"
+#: Rounds over the graph; the share of personal data among held-out strings from
+#: which a score counts; and how many unknown strings every pattern is assumed to
+#: surround besides the seen ones. One known string in HELD_OUT is held out.
+ROUNDS, SURE, DOUBT, HELD_OUT = 3, 0.9, 5.0, 5
 
 _SPAN = "struct<kind:string,start:int,end:int,value:string,before:string,after:string>"
 
@@ -59,8 +65,6 @@ def _valid(kind: str, value: Column) -> Column:
         return F.length(_digits(value)).between(16, 19) & _luhn(value)
     if kind == "phone":
         return F.length(_digits(value)).between(8, 15)
-    if kind == "other":
-        return F.length(_digits(value)) >= LEAST_DIGITS
     return F.lit(True)
 
 
@@ -106,35 +110,53 @@ def _patterns(span: Column) -> Column:
     )
 
 
+def least_score(strings: DataFrame) -> int:
+    """The score, in hundredths, from which held-out strings are personal data.
+
+    Going down from the best score, strings are taken together until enough of
+    them are personal data; 101 means that this never happens.
+    """
+    counts = strings.filter("personal IS NOT NULL").groupBy("score").agg(F.count_if("personal").alias("right"), F.count("*").alias("all"))
+    least, right, seen = 101, 0, 0
+    for row in sorted(counts.collect(), reverse=True):
+        right, seen = right + row["right"], seen + row["all"]
+        if right >= SURE * (seen + 1):
+            least, right, seen = row["score"], 0, 0
+    return least
+
+
 def learn_from_context(spans: DataFrame) -> DataFrame:
     """Strings that are personal data by their context: value, kind.
 
     ``spans`` has arrays ``known`` and ``others``. Mentions are counted per
     pattern and string first, so that frequent words cost one row per task.
     """
+    plain = (F.col("span.kind") == "other") & (F.length(_digits(F.col("span.value"))) < LEAST_DIGITS)
     mentions = spans.select(F.explode(F.concat("known", "others")).alias("span")).select(
-        F.explode(_patterns(F.col("span"))).alias("pattern"), F.col("span.value").alias("value"), F.col("span.kind").alias("kind")
+        F.explode(_patterns(F.col("span"))).alias("pattern"), F.col("span.value").alias("value"),
+        F.when(plain, "plain").otherwise(F.col("span.kind")).alias("kind"),
     )
     graph = written(mentions.groupBy("pattern", "value", "kind").agg(F.count("*").alias("times")), "context-graph")
-    totals = graph.groupBy("pattern").agg((F.sum("times") + DOUBT).alias("total"))
-    others = graph.filter("kind = 'other'").select("pattern", "value")
-    around = others.groupBy("value").agg(F.count("*").alias("patterns"))
-    weights = graph.filter("kind <> 'other'").groupBy("pattern", "kind").agg(F.sum("times").cast("double").alias("weight"))
+    others, held_out = F.col("kind") == "other", F.pmod(F.xxhash64("value"), F.lit(HELD_OUT)) == 0
+    weights = graph.filter(~others & ~held_out).groupBy("pattern", "kind").agg(F.sum("times").cast("double").alias("weight"))
+    judged = graph.filter(others | held_out).select("pattern", "value", F.when(~others, F.col("kind") != "plain").alias("personal"))
     learned = None
     for _ in range(ROUNDS):
         support = weights
         if learned is not None:
-            new = graph.filter("kind = 'other'").drop("kind").join(learned, "value")
-            support = weights.unionByName(new.select("pattern", "kind", (F.col("times") * F.col("score")).alias("weight")))
-        scores = support.groupBy("pattern", "kind").agg(F.sum("weight").alias("weight")).join(totals, "pattern").select(
-            "pattern", "kind", (F.col("weight") / F.col("total")).alias("score")
-        )
-        by_kind = others.join(scores, "pattern").groupBy("value", "kind").agg(F.sum("score").alias("score"))
-        best = by_kind.groupBy("value").agg(F.sum("score").alias("score"), F.max_by("kind", F.struct("score", "kind")).alias("kind"))
-        learned = written(
-            best.join(around, "value").select("value", "kind", (F.col("score") / F.col("patterns")).alias("score")).filter(F.col("score") >= SURE),
-            "learned-strings",
+            new = graph.filter(others).drop("kind").join(learned, "value")
+            support = weights.unionByName(new.select("pattern", "kind", (F.col("times") * F.col("score") / 100).alias("weight")))
+        known = F.when(F.col("kind") != "plain", F.struct("weight", "kind"))
+        patterns = support.groupBy("pattern", "kind").agg(F.sum("weight").alias("weight")).groupBy("pattern").agg(
+            (F.sum(known["weight"]) / (F.sum("weight") + DOUBT)).alias("share"), F.max(known)["kind"].alias("kind")
+        ).filter("share > 0")
+        best = F.max(F.struct("share", "kind"))
+        strings = written(
+            judged.join(patterns, "pattern").groupBy("value", "personal").agg(best.alias("best"))
+            .select("value", "personal", F.floor(F.col("best.share") * 100).cast("int").alias("score"), "best.kind"),
+            "scored-strings",
         )
+        learned = strings.filter(F.col("personal").isNull() & (F.col("score") >= least_score(strings))).select("value", "kind", "score")
     return learned.select("value", "kind")
 
 
@@ -143,7 +165,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     known = docs.select("doc_id", F.xxhash64(text).alias("content"), text.alias("text")).withColumn("known", find_formats(F.col("text")))
     apart = F.filter(
-        _spans(F.col("text"), "other", _OTHER, f"(?:[0-9][^0-9\\s]*+){{{LEAST_DIGITS}}}"),
+        _spans(F.col("text"), "other", _OTHER, "[0-9]"),
         lambda other: ~F.exists("known", lambda span: (span["start"] < other["end"]) & (other["start"] < span["end"])),
     )
     spans = written(known.withColumn("others", apart).drop("text"), "personal-data")

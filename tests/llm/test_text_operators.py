@@ -145,6 +145,19 @@ def test_context_finds_unseen_identifiers(spark):
     assert not found[501]["learned"] and not found[502]["known"]
 
 
+def test_context_is_found_among_varied_words(spark):
+    """Made-up phone numbers, a third of them in a format that only context tells."""
+    rng = random.Random(9)
+    rows = [(i, f"{words(rng, 2)} call +1 (555) 010-{i:04d} {words(rng, 2)}") for i in range(100)]
+    rows += [(i, f"{words(rng, 2)} call (555) 010-{i:04d} {words(rng, 2)}") for i in range(100, 150)]
+    rows += [(i, f"{words(rng, 2)} in {i} {words(rng, 2)}") for i in range(1900, 1990)]
+    rows += [(2000, "built in 20240131 batches"), (2001, "found in +1 (555) 010-7777 lists")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).filter(F.size("learned") > 0).collect()
+    assert {r["doc_id"]: [(s["kind"], s["value"]) for s in r["learned"]] for r in found} == {
+        i: [("phone", f"(555) 010-{i:04d}")] for i in range(100, 150)
+    }
+
+
 def test_masking_keeps_rows_and_columns(odd_rows):
     masked = personal_data.mask_personal_data(odd_rows)
     assert masked.columns == odd_rows.columns and masked.count() == len(ODD)
