@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placetally.llm import language_profiles, line_dedup, personal_data, piece_tokenizer, quality_rules, sequence_packing, similarity_join, warc
+from placetally.llm import (
+    filter_audit, language_profiles, line_dedup, personal_data, piece_tokenizer, quality_rules, sequence_packing, similarity_join,
+    vector_dedup, warc,
+)
 from placetally.sources.tables import read_table
 
 #: Id that closes every packed document.
@@ -99,3 +102,13 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds too."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return line_dedup.remove_repeats(docs)
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order."""
+    return filter_audit.audit(filter_audit.failures(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group embeddings with a cosine of nine tenths or more."""
+    return vector_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
