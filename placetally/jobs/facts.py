@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetally.plans import checks, facts
+from placetally.plans import checks, epidemics, facts
 from placetally.sources.tables import read_table
 from placetally.jobs.context import warehouse
 
@@ -84,6 +84,23 @@ def census_without_mortality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def county_trailing_case_fatality(spark: SparkSession, folder: str) -> DataFrame:
+    return epidemics.county_trailing_case_fatality(epidemics.county_days(warehouse(spark, folder)))
+
+
+def high_transmission_periods(spark: SparkSession, folder: str) -> DataFrame:
+    w = warehouse(spark, folder)
+    return epidemics.high_transmission_periods(epidemics.county_days(w), w.table("census"))
+
+
+def state_case_death_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return epidemics.state_case_death_lag(state_daily_totals(spark, folder))
+
+
+def county_reproduction_number(spark: SparkSession, folder: str) -> DataFrame:
+    return epidemics.county_reproduction_number(epidemics.county_days(warehouse(spark, folder)))
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_primary_keys(warehouse(spark, folder))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetally.plans import feeds, geography
+from placetally.plans import feeds, geography, revisions
 from placetally.schemas import DAILY
 from placetally.sources.tables import read_table
 from placetally.jobs.context import daily_rows, kept_columns, write_staged
@@ -93,3 +93,12 @@ def feed_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     )
     facts.createOrReplaceTempView("feed_daily_facts")
     return facts
+
+
+def feed_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What the current publication of each feed changed in the earlier one."""
+    parts = [
+        revisions.feed_revisions(spark, read_table(spark, folder, f"{table}_prior"), read_table(spark, folder, table), label)
+        for table, label in FEEDS
+    ]
+    return parts[0].unionByName(parts[1])

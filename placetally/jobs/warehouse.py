@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placetally.plans import schema as schema_plan
 from placetally.plans import warehouse as plan
 from placetally.plans.compare import fact_rows, feed_fact_rows
 from placetally.plans.compare import upsert_daily_facts as upsert_daily_facts_into
@@ -55,27 +56,36 @@ def update_average_deaths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_data_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a new warehouse from the staged files; one row per step. The
-    refreshed warehouse becomes the one later jobs of the session read."""
+    """Refresh the warehouse of ``folder`` in place from the staged files; one
+    row per step. Later jobs, of this session and others, read its tables."""
     return context.refresh(spark, folder)[1]
 
 
 def resume_data_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Finish the newest stopped refresh of the session's warehouse for
-    ``folder`` (a completed warehouse is left as it is, and the steps of its
-    run are reported)."""
-    w = context.warehouse(spark, folder)
-    results = plan.resume_data_load(spark, w.root, context.staged_inputs(spark, folder))
-    return spark.createDataFrame(results.collect(), results.schema)
+    """Finish the refresh of the warehouse of ``folder`` that stopped, in this
+    session or an earlier one. If none did, the steps of the last one are
+    returned and nothing is redone."""
+    return context.refresh(spark, folder, resume=True)[1]
+
+
+def create_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Start the warehouse of ``folder`` afresh, in a fork: its eight tables
+    empty, the error log kept, and the four views over the staged files
+    recreated. One row per column of each."""
+    w = context.forked_warehouse(spark, folder, "fresh-schema")
+    w.create_schema()
+    return schema_plan.describe(w, schema_plan.staged_views(context.staged_inputs(spark, folder)))
 
 
 def upsert_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the daily counts of the wide feeds (known counties only) into the
-    cases and deaths tables loaded from the staged files, in a private
-    warehouse; returns every row of both tables afterwards."""
-    w = _step(spark, folder, "load_counties", "load_cases_deaths")
+    cases and deaths tables loaded from the staged files, in a fork of the
+    warehouse; returns every row of both tables afterwards. A merge that is
+    refused is logged in its error log and leaves both tables as they were."""
+    w = context.forked_warehouse(spark, folder, "merge")
     source = feed_fact_rows(context.daily_rows(spark, folder), w.table("counties"))
-    upsert_daily_facts_into(w, source)
+    if not upsert_daily_facts_into(w, source):
+        w.log_error(plan.new_run_id(), 0, "upsert_daily_facts", "SOURCE_KEY_CONFLICT", "a fact key of the feeds has two different quantities")
     return fact_rows(w.table("cases"), w.table("deaths"))
 
 

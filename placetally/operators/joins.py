@@ -1,4 +1,9 @@
-"""Joins of the geography and fact tables."""
+"""Joins of the geography and fact tables.
+
+Most carry no broadcast hint: Spark broadcasts a side by its size in bytes and
+shuffles it otherwise. The geography is itself a join, whose size Spark cannot
+tell before it runs; there the number of counties decides.
+"""
 
 from __future__ import annotations
 
@@ -7,19 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (states, counties, lookups) are broadcast only after their
-# row count is checked against this bound; above it the join is left to the
-# planner (sort-merge or shuffled hash with adaptive execution).
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it holds at most ``max_rows`` rows.
-
-    Counting a Parquet-backed dimension reads only footers; the check keeps a
-    dimension that grows with the data from being shipped to every task.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+#: Counties up to which the geography is sent to every task, at about 100 bytes each.
+BROADCAST_COUNTIES = 1_000_000
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -40,7 +34,7 @@ def flatten_hierarchy(regions: DataFrame, divisions: DataFrame, states: DataFram
 def strict_lookup(df: DataFrame, column: str, mapping: DataFrame, key: str, value: str, out: str) -> DataFrame:
     """Add ``out`` = ``mapping[value]`` where ``mapping[key]`` equals ``column``
     exactly. A row without a match fails the job when it is evaluated."""
-    lookup = bounded_broadcast(mapping.select(F.col(key).alias("_lk"), F.col(value).alias("_lv")))
+    lookup = mapping.select(F.col(key).alias("_lk"), F.col(value).alias("_lv"))
     joined = df.join(lookup, df[column] == lookup["_lk"], "left")
     missing = F.raise_error(
         F.concat(F.lit(f"no {value} for {column}: "), F.coalesce(F.col(column), F.lit("<null>")))
@@ -51,13 +45,13 @@ def strict_lookup(df: DataFrame, column: str, mapping: DataFrame, key: str, valu
 def semi_join_known_keys(df: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` equal a row of ``dim``; never duplicates,
     and null keys never match."""
-    known = bounded_broadcast(dim.select(*keys).distinct())
+    known = dim.select(*keys).distinct()
     return df.join(known, list(keys), "left_semi")
 
 
 def anti_join_known_keys(df: DataFrame, dim: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` equal no row of ``dim`` (null keys included)."""
-    known = bounded_broadcast(dim.select(*keys).distinct())
+    known = dim.select(*keys).distinct()
     return df.join(known, null_safe_on(df, known, keys), "left_anti")
 
 
@@ -84,9 +78,13 @@ def geography_dimension(
     )
 
 
-def join_dimension_to_fact(geo: DataFrame, fact: DataFrame) -> DataFrame:
-    """Attach geography to each fact row on (statefips, countyfips)."""
-    return fact.join(bounded_broadcast(geo), ["statefips", "countyfips"])
+def join_dimension_to_fact(geo: DataFrame, fact: DataFrame, counties: int | None = None) -> DataFrame:
+    """Attach geography to each fact row on (statefips, countyfips).
+
+    With a number of ``counties`` within bounds the facts stay where they are;
+    otherwise, or if it is not known, Spark chooses the join."""
+    small = counties is not None and counties <= BROADCAST_COUNTIES
+    return fact.join(F.broadcast(geo) if small else geo, ["statefips", "countyfips"])
 
 
 def align_facts(cases: DataFrame, deaths: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def county_daily_facts(w: Warehouse, view_name: str | None = VIEW_NAME) -> DataF
     """Daily cases and deaths per county with region, division and state,
     registered as a temporary view when ``view_name`` is given."""
     geo = county_geography_dimension(w)
-    facts = join_dimension_to_fact(geo, align_facts(w.table("cases"), w.table("deaths")))
+    counties = (w.tables.version("counties") or {}).get("rows")
+    facts = join_dimension_to_fact(geo, align_facts(w.table("cases"), w.table("deaths")), counties)
     facts = facts.select(*FACT_COLUMNS)
     if view_name:
         facts.createOrReplaceTempView(view_name)

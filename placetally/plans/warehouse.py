@@ -5,14 +5,15 @@ rules, then **writes, audits and publishes** its table:
 
 1. the rows are written once, as a new version nobody reads yet;
 2. key, null and length checks run on the written Parquet (column-pruned);
-3. if they pass, the version is committed; if not, an empty version is
-   committed (the table is left empty, as a truncate-then-fail would leave
-   it), one error row is logged and the step reports ``failed``.
-
-A failed step never stops the steps after it. Every finished step is recorded
-in a journal under the warehouse folder, so a run stopped part-way resumes by
-skipping what is recorded and redoing the rest; versions that were being
-written when the run stopped are never committed and stay invisible.
+3. if they pass, the version becomes the run's table; if not, an empty one does
+   (the table is left empty, as a truncate-then-fail would leave it), one error
+   row is logged and the step reports ``failed``.
+
+A failed step never stops the steps after it. All tables of a run go live in
+one step at its end, so readers see the earlier refresh or this one, never a
+mixture. Every finished step is recorded in a journal under the warehouse
+folder with the versions it wrote, so any later session can finish a run that
+stopped: it skips what is recorded and redoes the rest.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,10 @@ MESSAGE_CHARS = 250
 # bucket can hold more than its share however the counties differ in size.
 FACT_KEY = ("statefips", "countyfips", "reportdate")
 BUCKETED = {"cases": FACT_KEY, "deaths": FACT_KEY}
+# Rows that a bucket of a fact table holds at most, as long as the number of
+# buckets (a power of two, so that tables of different age still fit together)
+# stays within these bounds.
+BUCKET_ROWS, FEWEST_BUCKETS, MOST_BUCKETS = 4_000_000, 8, 32_768
 DIVISOR_YEARS = 4
 
 
@@ -71,8 +76,9 @@ class StagedInputs:
 
     The four staged layouts are numbered lines (``file_name, line_no,
     raw_line``, line 1 of each file a header), or ``None`` when the job that
-    writes the file did not produce it. ``mortality`` holds monthly all-cause
-    deaths (``statefips, countyfips, deaths``).
+    writes the file did not produce it; ``errors`` says why, by layout name.
+    ``mortality`` holds monthly all-cause deaths (``statefips, countyfips,
+    deaths``).
     """
 
     state_geography: DataFrame | None
@@ -80,6 +86,15 @@ class StagedInputs:
     population: DataFrame | None
     daily: DataFrame | None
     mortality: DataFrame | None
+    errors: dict[str, str] = field(default_factory=dict)
+
+
+def bucket_count(rows: int) -> int:
+    """How many buckets fact tables of about ``rows`` rows get."""
+    buckets = FEWEST_BUCKETS
+    while buckets < MOST_BUCKETS and buckets * BUCKET_ROWS < rows:
+        buckets *= 2
+    return buckets
 
 
 def _cast_to(df: DataFrame, spec: TableSpec) -> DataFrame:
@@ -100,40 +115,47 @@ class Warehouse:
     def rows(self, name: str) -> int:
         return self.table(name).count()
 
-    def empty(self, name: str) -> None:
-        self.tables.replace_empty(name, schemas.TABLES[name].schema)
-
-    def create_schema(self) -> list[str]:
-        """Give every warehouse table without a version an empty one, so a new
-        warehouse can be read (and checked) before its first load. Returns
-        the tables created; existing tables are left as they are."""
-        created = []
-        for spec in schemas.WAREHOUSE_TABLES:
-            if not self.tables.has(spec.name):
-                self.empty(spec.name)
-                created.append(spec.name)
-        return created
-
-    def stage_checked(self, name: str, df: DataFrame) -> tuple[str, int]:
+    def empty(self, *names: str) -> None:
+        """Leave the named tables without rows, all in one step."""
+        self.tables.commit({
+            name: self.tables.stage(name, self.spark.createDataFrame([], schemas.TABLES[name].schema)) for name in names
+        })
+
+    def create_schema(self) -> None:
+        """Drop and recreate the eight tables, empty, in one step. The error log
+        stays, and so do versions that earlier readers still use."""
+        self.empty(*(spec.name for spec in schemas.WAREHOUSE_TABLES))
+
+    def fork(self, root: str) -> Warehouse:
+        """A warehouse of its own under ``root`` that starts with this one's
+        tables and error log; changes to either leave the other as it is."""
+        copy = Warehouse(self.spark, root)
+        copy.tables = self.tables.fork(copy.tables.root)
+        self.error_log().write.partitionBy("run_id", "step_no").parquet(f"{copy.root}/error_log")
+        return copy
+
+    def stage_checked(self, name: str, df: DataFrame, buckets: int | None = None) -> tuple[dict, int]:
         """Write and audit ``df`` as a version of table ``name`` that is not
-        yet live; raises ``StepFailure`` when a check fails."""
+        yet live; raises ``StepFailure`` when a check fails. Fact tables keep
+        their number of buckets unless another is given."""
         spec = schemas.TABLES[name]
-        version = self.tables.stage(name, _cast_to(df, spec), BUCKETED.get(name, ()))
-        written = self.tables.read_staged(name, version, spec.schema)
+        buckets = buckets or (self.tables.version(name) or {}).get("buckets", FEWEST_BUCKETS)
+        version = self.tables.stage(name, _cast_to(df, spec), BUCKETED.get(name, ()), buckets)
+        written = self.tables.open(version, spec.schema)
         rows, clean = self._audit(written, spec)
         if not clean:
             raise StepFailure(*self._first_problem(written, spec))
-        return version, rows
+        return version | {"rows": rows}, rows
 
-    def publish(self, name: str, df: DataFrame) -> int:
+    def publish(self, name: str, df: DataFrame, buckets: int | None = None) -> int:
         """Load ``df`` as table ``name``: the checked version replaces the live
         one; after a failed check the table is empty and ``StepFailure`` raised."""
         try:
-            version, rows = self.stage_checked(name, df)
+            version, rows = self.stage_checked(name, df, buckets)
         except StepFailure:
             self.empty(name)
             raise
-        self.tables.commit(name, version)
+        self.tables.commit({name: version})
         return rows
 
     @staticmethod
@@ -209,30 +231,33 @@ class Warehouse:
         return f"{self.root}/_scratch/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def _require(lines: DataFrame | None, what: str) -> DataFrame:
+def staged_lines(inputs: StagedInputs, layout: schemas.StagedLayout) -> DataFrame:
+    """The lines of a staged layout; fails with the reason if there are none."""
+    lines = getattr(inputs, layout.name)
     if lines is None:
-        raise StepFailure("STAGED_FILE_MISSING", f"the staged {what} file is missing")
+        cause = inputs.errors.get(layout.name)
+        raise StepFailure("STAGED_FILE_MISSING", f"the staged {layout.name.replace('_', ' ')} file is missing" + (f": {cause}" if cause else ""))
     return lines
 
 
-def _accepted(lines: DataFrame | None, layout: schemas.StagedLayout) -> DataFrame:
-    return accepted_records(classify_lines(_require(lines, layout.name.replace("_", " ")), layout), layout)
+def _accepted(inputs: StagedInputs, layout: schemas.StagedLayout) -> DataFrame:
+    return accepted_records(classify_lines(staged_lines(inputs, layout), layout), layout)
 
 
 def load_regions(w: Warehouse, inputs: StagedInputs, **_) -> int:
-    geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
+    geo = _accepted(inputs, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, {"region": "regionid", "regionname": "regionname"})
     return w.publish("regions", sort_dimension(rows, ["regionid"]))
 
 
 def load_divisions(w: Warehouse, inputs: StagedInputs, **_) -> int:
-    geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
+    geo = _accepted(inputs, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, {"division": "divisionid", "divisionname": "divisionname"})
     return w.publish("divisions", sort_dimension(rows, ["divisionid"]))
 
 
 def load_states(w: Warehouse, inputs: StagedInputs, **_) -> int:
-    geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
+    geo = _accepted(inputs, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, ["statefips", "statecode", "statename"])
     return w.publish("states", sort_dimension(rows, ["statefips"]))
 
@@ -240,12 +265,12 @@ def load_states(w: Warehouse, inputs: StagedInputs, **_) -> int:
 def load_counties(w: Warehouse, inputs: StagedInputs, **_) -> int:
     """Copies every accepted record, repeats included, so a repeated county
     fails the key check."""
-    geo = _accepted(inputs.county_geography, schemas.COUNTY_GEOGRAPHY)
+    geo = _accepted(inputs, schemas.COUNTY_GEOGRAPHY)
     return w.publish("counties", sort_dimension(geo.select("statefips", "countyfips", "countyname"), KEYS))
 
 
 def load_bridge(w: Warehouse, inputs: StagedInputs, **_) -> int:
-    geo = _accepted(inputs.state_geography, schemas.STATE_GEOGRAPHY)
+    geo = _accepted(inputs, schemas.STATE_GEOGRAPHY)
     rows = distinct_dimension(geo, {"region": "regionid", "division": "divisionid", "statefips": "statefips"})
     return w.publish("bridge", sort_dimension(rows, ["regionid", "divisionid", "statefips"]))
 
@@ -258,7 +283,7 @@ def load_cases_deaths(w: Warehouse, inputs: StagedInputs, loaddate: _dt.datetime
     each fact table then reads only its own type from the scratch table.
     A failed cases load leaves the deaths table empty as well.
     """
-    lines = _require(inputs.daily, "daily")
+    lines = staged_lines(inputs, schemas.DAILY)
     scratch = w.scratch("daily_classified")
     classify_lines(lines, schemas.DAILY).write.parquet(scratch)
     try:
@@ -266,16 +291,17 @@ def load_cases_deaths(w: Warehouse, inputs: StagedInputs, loaddate: _dt.datetime
         w.tables.replace("daily_rejects", rejected_lines(classified))
         accepted = accepted_records(classified, schemas.DAILY)
         known = semi_join_known_keys(accepted, w.table("counties"), KEYS)
+        buckets = bucket_count(classified.count())
         cases, deaths = route_by_measure(known)
         facts = ["statefips", "countyfips", "reportdate", "quantity"]
         stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
         try:
-            written = w.publish("cases", cases.select(*facts, stamp))
+            written = w.publish("cases", cases.select(*facts, stamp), buckets)
         except StepFailure:
             w.empty("deaths")
             raise
         stamp = F.lit(loaddate or _dt.datetime.now()).cast("timestamp").alias("loaddate")
-        return written + w.publish("deaths", deaths.select(*facts, stamp))
+        return written + w.publish("deaths", deaths.select(*facts, stamp), buckets)
     finally:
         # The parsed lines were this step's own scratch copy of the largest
         # input; both tables are written (or failed) by now.
@@ -283,7 +309,7 @@ def load_cases_deaths(w: Warehouse, inputs: StagedInputs, loaddate: _dt.datetime
 
 
 def load_population(w: Warehouse, inputs: StagedInputs, **_) -> int:
-    population = _accepted(inputs.population, schemas.POPULATION)
+    population = _accepted(inputs, schemas.POPULATION)
     known = semi_join_known_keys(population, w.table("counties"), KEYS)
     rows = known.select(
         *KEYS, "pop2010", "pop2019", F.lit(None).cast("double").alias("annual_avg_all_deaths")
@@ -316,6 +342,9 @@ STEPS: tuple[tuple[str, Callable[..., int], tuple[str, ...]], ...] = (
 )
 STEP_NAMES = [s[0] for s in STEPS]
 
+# What a run's journal notes besides its steps: the state of its inputs, and
+# that its tables are live.
+STATE, LIVE = "inputs", "live"
 RESULT_SCHEMA = "step string, step_no int, status string, rows_written bigint, error_message string"
 
 
@@ -341,8 +370,7 @@ def run_step(w: Warehouse, inputs: StagedInputs, run_id: str, step_no: int,
         code, message = _error_code(exc), str(exc).strip().splitlines()[0] if str(exc).strip() else repr(exc)
         stale = name != "update_average_deaths"  # which leaves the table it updates as it was
     if stale:
-        for t in tables:
-            w.empty(t)
+        w.empty(*tables)
     message = message[:MESSAGE_CHARS]
     w.log_error(run_id, step_no, name, code, message)
     rows = sum(w.rows(t) for t in tables)
@@ -356,12 +384,15 @@ def run_data_load(
     run_id: str | None = None,
     loaddate: _dt.datetime | None = None,
     after_step: Callable[[int, dict], None] | None = None,
+    inputs_state: str = "",
 ) -> DataFrame:
     """Refresh the whole warehouse under ``root``: the eight steps in order.
 
     Steps already recorded in the journal of ``run_id`` are skipped, so
     calling again with the id of a stopped run finishes it. ``after_step`` is
     called with each step's number and result once it is recorded.
+    ``inputs_state`` names the state of the inputs that the run reads; it is
+    kept with the run and, once that is live, with the tables.
     Returns one row per step: ``step, step_no, status, rows_written,
     error_message``.
     """
@@ -369,6 +400,11 @@ def run_data_load(
     w = Warehouse(spark, root)
     journal = store.Journal(spark, w.root, run_id)
     done = journal.finished()
+    if journal.noted(STATE) is None:
+        journal.note(STATE, inputs_state)
+    if journal.noted(LIVE) is not None:
+        return _results(spark, [done[n] for n in sorted(done)])
+    w.tables.begin({name: version for n in sorted(done) for name, version in done[n]["versions"].items()})
     results = []
     # The small staged dimension files are read by several steps each; keep
     # their lines in memory for the run (recomputed if an executor is lost).
@@ -380,7 +416,9 @@ def run_data_load(
             if step_no in done:
                 results.append(done[step_no])
                 continue
+            before = dict(w.tables.pending)
             result = run_step(w, inputs, run_id, step_no, loaddate)
+            result["versions"] = {name: v for name, v in w.tables.pending.items() if v != before.get(name)}
             journal.record(step_no, result)
             results.append(result)
             if after_step is not None:
@@ -388,6 +426,12 @@ def run_data_load(
     finally:
         for df in reused:
             df.unpersist()
+    w.tables.publish({STATE: inputs_state, "run": run_id})
+    journal.note(LIVE, "")
+    return _results(spark, results)
+
+
+def _results(spark: SparkSession, results: list[dict]) -> DataFrame:
     return spark.createDataFrame(
         [(r["step"], r["step_no"], r["status"], r["rows_written"], r["error_message"]) for r in results],
         RESULT_SCHEMA,
@@ -395,24 +439,29 @@ def run_data_load(
 
 
 def new_run_id() -> str:
-    return f"run-{_dt.datetime.now().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
+    return f"run-{_dt.datetime.now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
 
 
-def unfinished_runs(spark: SparkSession, root: str) -> list[str]:
-    """Runs under ``root`` whose journal lacks a step, newest last."""
+def stopped_run(spark: SparkSession, root: str, inputs_state: str = "") -> str | None:
+    """The newest run under ``root`` if it stopped before its tables went live
+    and read inputs in the same state; a run over other inputs is given up."""
     runs = store.list_names(spark, f"{root.rstrip('/')}/_runs")
-    return [r for r in runs if len(store.Journal(spark, root, r).finished()) < len(STEPS)]
+    journal = store.Journal(spark, root, runs[-1]) if runs else None
+    if journal and journal.noted(LIVE) is None and journal.noted(STATE) == inputs_state:
+        return runs[-1]
+    return None
 
 
-def resume_data_load(spark: SparkSession, root: str, inputs: StagedInputs,
-                     loaddate: _dt.datetime | None = None) -> DataFrame:
-    """Finish the newest stopped run under ``root``. When every run is
-    complete nothing is redone and the newest run's recorded steps are
-    returned; a warehouse without runs gets a fresh one."""
-    pending = unfinished_runs(spark, root)
+def resume_data_load(spark: SparkSession, root: str, inputs: StagedInputs, loaddate: _dt.datetime | None = None,
+                     inputs_state: str = "") -> DataFrame:
+    """Finish the newest run under ``root`` if it stopped. If it is complete,
+    nothing is redone and its recorded steps are returned; a warehouse without
+    a run over these inputs gets one."""
     runs = store.list_names(spark, f"{root.rstrip('/')}/_runs")
-    run_id = pending[-1] if pending else (runs[-1] if runs else None)
-    return run_data_load(spark, root, inputs, run_id=run_id, loaddate=loaddate)
+    complete = runs and store.Journal(spark, root, runs[-1]).noted(LIVE) is not None
+    same = complete and store.Journal(spark, root, runs[-1]).noted(STATE) == inputs_state
+    run_id = runs[-1] if same else stopped_run(spark, root, inputs_state)
+    return run_data_load(spark, root, inputs, run_id=run_id, loaddate=loaddate, inputs_state=inputs_state)
 
 
 # DuckDB SQL stating what the warehouse holds after a full refresh, over the

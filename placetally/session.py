@@ -34,6 +34,12 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+def lasting_root(spark: SparkSession) -> str:
+    """The shared folder that later sessions use too: Spark gives each
+    application a folder of its own inside it."""
+    return shared_root(spark).rsplit("/", 1)[0]
+
+
 def folder_key(folder: str) -> str:
     """A short, stable name for an input folder."""
     tail = folder.rstrip("/").rsplit("/", 1)[-1] or "root"
@@ -46,6 +52,11 @@ def output_root(spark: SparkSession, folder: str) -> str:
     return f"{shared_root(spark)}/placetally/{folder_key(folder)}"
 
 
+def lasting_folder(spark: SparkSession, folder: str, purpose: str) -> str:
+    """The output folder of ``purpose`` that every session finds again."""
+    return f"{lasting_root(spark)}/placetally/{folder_key(folder)}/{purpose}"
+
+
 def fresh_folder(spark: SparkSession, folder: str, purpose: str) -> str:
     """A new, empty output folder for one run of ``purpose``."""
     return f"{output_root(spark, folder)}/{purpose}-{uuid.uuid4().hex[:12]}"

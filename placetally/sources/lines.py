@@ -3,8 +3,8 @@
 Staged CSV files are checked line by line, and a rejected line is reported by
 file and line number, so the reader keeps both. Spark splits large files into
 blocks read by different tasks; a line's number is the number of lines in the
-earlier blocks of its file plus its position in its own block. Only one small
-row per block is combined, so nothing is funnelled through one task.
+earlier blocks of its file plus its position in its own block. The offsets, two
+numbers for each block of 128 MB, are sent to every task; lines never move.
 """
 
 from __future__ import annotations
@@ -25,20 +25,10 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("row_id"),
         F.col("value").alias("raw_line"),
     )
-    blocks = raw.groupBy("file_path", "block_start").agg(
-        F.min("row_id").alias("first_row_id"), F.count(F.lit(1)).alias("lines")
-    )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = blocks.select(
-        "file_path",
-        "block_start",
-        "first_row_id",
-        F.coalesce(F.sum("lines").over(earlier), F.lit(0)).alias("offset"),
-    )
-    return raw.join(offsets, ["file_path", "block_start"]).select(
-        "file_name",
-        (F.col("offset") + F.col("row_id") - F.col("first_row_id") + 1).alias("line_no"),
-        "raw_line",
+    blocks = raw.groupBy("file_path", "block_start").agg(F.min("row_id").alias("first"), F.count("*").alias("lines"))
+    whole = Window.partitionBy("file_path").orderBy("block_start")
+    block = F.xxhash64("file_path", "block_start").alias("block")
+    offsets = blocks.select(block, (F.sum("lines").over(whole) - F.col("lines") - F.col("first")).alias("offset"))
+    return raw.withColumn("block", block).join(F.broadcast(offsets), "block").select(
+        "file_name", (F.col("offset") + F.col("row_id") + 1).alias("line_no"), "raw_line"
     )

@@ -25,6 +25,7 @@ from placetally.functions.dates import parse_iso_date
 from placetally.functions.numbers import whole_number
 from placetally.schemas import StagedLayout
 
+REJECTS_SCHEMA = "file_name string, line_no bigint, raw_line string, reason string"
 CSV_OPTIONS = {
     "sep": ",",
     "quote": '"',

@@ -10,7 +10,7 @@ import duckdb
 
 INPUT_TABLES = (
     "state_sheet", "state_codes", "county_sheet", "population_estimates", "cases_feed", "deaths_feed",
-    "mortality", "staged_daily",
+    "mortality", "staged_daily", "cases_feed_prior", "deaths_feed_prior",
 )
 
 

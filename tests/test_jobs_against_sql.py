@@ -7,9 +7,11 @@ import pytest
 
 from placetally.jobs import facts, feeds, geography, staged, warehouse
 from placetally.plans import checks as checks_sql
+from placetally.plans import epidemics as epidemics_sql
 from placetally.plans import facts as facts_sql
 from placetally.plans import feeds as feeds_sql
 from placetally.plans import geography as geo_sql
+from placetally.plans import revisions as revisions_sql
 from placetally.plans import staged as staged_sql
 from placetally.plans import warehouse as warehouse_sql
 from tests.sqlcheck import assert_same, duck
@@ -60,6 +62,11 @@ CASES = {
     "census_without_mortality": (facts.census_without_mortality, facts_sql.CENSUS_WITHOUT_MORTALITY_SQL, ()),
     "county_weekly_totals": (facts.county_weekly_totals, facts_sql.COUNTY_WEEKLY_TOTALS_SQL, ()),
     "county_case_fatality": (facts.county_case_fatality, facts_sql.COUNTY_CASE_FATALITY_SQL, ()),
+    "county_trailing_case_fatality": (facts.county_trailing_case_fatality, epidemics_sql.COUNTY_TRAILING_CASE_FATALITY_SQL, ()),
+    "high_transmission_periods": (facts.high_transmission_periods, epidemics_sql.HIGH_TRANSMISSION_PERIODS_SQL, ()),
+    "state_case_death_lag": (facts.state_case_death_lag, epidemics_sql.STATE_CASE_DEATH_LAG_SQL, ()),
+    "county_reproduction_number": (facts.county_reproduction_number, epidemics_sql.COUNTY_REPRODUCTION_NUMBER_SQL, ()),
+    "feed_revision_history": (feeds.feed_revision_history, revisions_sql.FEED_REVISION_HISTORY_SQL, ()),
     "empty_feed_dates": (feeds.empty_feed_dates, feeds_sql.EMPTY_FEED_DATES_SQL, ()),
     "feed_date_headers": (feeds.feed_date_headers, feeds_sql.FEED_DATE_HEADERS_SQL, ()),
     "incomplete_feed_rows": (feeds.incomplete_feed_rows, feeds_sql.INCOMPLETE_FEED_ROWS_SQL, ()),

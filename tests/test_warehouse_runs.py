@@ -4,12 +4,18 @@ failure paths, and resuming a stopped run."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+import os
+import subprocess
+import sys
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
-from placetally.plans import facts
+from placetally import session
+from placetally.jobs import context
+from placetally.plans import facts, schema
+from placetally.plans.compare import changed_rows
 from placetally.plans.warehouse import STEP_NAMES, StagedInputs, Warehouse, run_data_load
 from placetally.sources import store
 
@@ -159,13 +165,96 @@ def test_resume_after_stop_equals_one_run(spark, stop_after):
     with pytest.raises(Stop):
         run_data_load(spark, root, inputs(spark), run_id="run-1", after_step=stop)
     w = Warehouse(spark, root)
+    assert w.table("regions").count() == 0  # nothing of the stopped run is visible
     # A write in progress when the run stopped: staged but never committed.
     w.tables.stage("cases", spark.createDataFrame([("99", "99999", dt.date(2020, 1, 1), 1, None)],
                                                    w.table("cases").schema))
     result = run_data_load(spark, root, inputs(spark), run_id="run-1")
     assert [r["step"] for r in result.collect()] == STEP_NAMES
+    w = Warehouse(spark, root)
     clean = Warehouse(spark, clean_root)
     for table in ("regions", "divisions", "states", "counties", "bridge", "census", "cases", "deaths"):
         cols = [c for c in w.table(table).columns if c != "loaddate"]
         assert sorted(w.table(table).select(*cols).collect()) == sorted(clean.table(table).select(*cols).collect())
     assert w.error_log().count() == 0
+
+
+FINISH = """
+import json, sys
+from pyspark.sql import SparkSession
+from placetally.jobs import facts, warehouse
+from placetally.plans import warehouse as plan
+
+folder, shared = sys.argv[1:]
+spark = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4").getOrCreate()
+spark.sparkContext.setCheckpointDir(shared)
+ran, run_step = [], plan.run_step
+plan.run_step = lambda w, inputs, run_id, number, loaddate=None: ran.append(number) or run_step(w, inputs, run_id, number, loaddate)
+rows = warehouse.resume_data_load(spark, folder).collect()
+print("RESULT", json.dumps([ran, [r["status"] for r in rows], facts.county_daily_facts(spark, folder).count()]))
+"""
+
+
+def test_stopped_run_is_finished_by_another_process(spark, small, tmp_path, monkeypatch):
+    """This session stops between cases and deaths, another process ends the run
+    without redoing a step, and this one then reads the facts without loading."""
+    monkeypatch.setattr(session, "lasting_root", lambda spark: str(tmp_path))
+    publish = Warehouse.publish
+
+    def stop(self, name, df, buckets=None):
+        if name == "deaths":
+            raise KeyboardInterrupt
+        return publish(self, name, df, buckets)
+
+    monkeypatch.setattr(Warehouse, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        context.warehouse(spark, small)
+    out = subprocess.run([sys.executable, "-c", FINISH, small, str(tmp_path)], capture_output=True, text=True, timeout=600, check=False,
+                         env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    lines = [line.split("RESULT ", 1)[1] for line in out.stdout.splitlines() if "RESULT " in line]
+    assert lines, out.stderr[-2000:]
+    # Any load would stop again here.
+    assert json.loads(lines[0]) == [[6, 7, 8], ["ok"] * 8, facts.county_daily_facts(context.warehouse(spark, small), None).count()]
+
+
+def test_readers_keep_their_snapshot_during_a_refresh(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    run_data_load(spark, root, inputs(spark))
+    reader, seen = Warehouse(spark, root), []
+
+    def look(step_no, _):
+        seen.append((Warehouse(spark, root).table("cases").count(), Warehouse(spark, root).table("regions").count()))
+
+    fewer = "\n".join(CASES.split("\n")[:-4])
+    run_data_load(spark, root, inputs(spark, cases=fewer), after_step=look)
+    assert set(seen) == {(8, 2)}
+    assert (reader.table("cases").count(), Warehouse(spark, root).table("cases").count()) == (8, 4)
+
+
+def test_changes_between_refreshes_are_counted_by_key(spark):
+    columns = "a string, b string, quantity long, loaddate long"
+    before = spark.createDataFrame([("1", "x", 5, 1), ("1", "y", None, 1), ("2", "x", 7, 1), ("3", "x", 1, 1)], columns)
+    after = spark.createDataFrame([("1", "x", 5, 2), ("1", "y", None, 2), ("2", "x", None, 2), ("4", "x", 1, 2), ("5", "x", 1, 2)], columns)
+    found = changed_rows(before, after, ["a", "b"], ["loaddate"]).first().asDict()
+    assert found == {"rows_before": 4, "rows_after": 5, "added": 2, "removed": 1, "changed": 1}
+
+
+def test_create_schema_starts_afresh(spark):
+    root = tempfile.mkdtemp(prefix="wh-")
+    given = inputs(spark, county_geo=COUNTY_GEO + "\n19,19141,O'Brien", cases=CASES + "\n19,19141,2020-02-30,3,c")
+    run_data_load(spark, root, given)
+    w = Warehouse(spark, root)
+    w.create_schema()
+    rows = schema.describe(w, schema.staged_views(given)).collect()
+    counts = {r["object_name"]: r["row_count"] for r in rows}
+    assert counts == dict.fromkeys(("regions", "divisions", "states", "counties", "bridge", "census", "cases", "deaths"), 0) | {
+        "staged_state_geography": 4, "staged_county_geography": 5, "staged_population": 4, "staged_records": 24,
+    }
+    assert [tuple(r)[1:5] for r in rows if r["object_name"] == "census"] == [
+        (1, "statefips", 2, False), (2, "countyfips", 5, False), (3, "pop2010", None, False), (4, "pop2019", None, False),
+        (5, "annual_avg_all_deaths", None, True),
+    ]
+    assert {r["column_name"]: r["max_chars"] for r in rows if r["object_name"] == "staged_records"} == {
+        "statefips": 2, "countyfips": 5, "reportdate": None, "quantity": None, "type": 1}
+    assert spark.table("staged_records").count() == 24
+    assert Warehouse(spark, root).error_log().count() == 1
