@@ -26,6 +26,8 @@ from math import comb, factorial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placetally.llm.scratch import written
+
 #: The filters by letter. E, identical to an earlier text, needs the whole table.
 FILTERS = "ABCDE"
 #: Least words; least share of distinct words and most capitals, in percent.
@@ -61,10 +63,10 @@ def failures(docs: DataFrame, labels: DataFrame) -> DataFrame:
     and toxic. Of equal texts the one with the smallest id is the original.
     """
     text = F.coalesce(docs["text"], F.lit(""))
-    judged = docs.select(
+    judged = written(docs.select(
         docs["doc_id"], F.coalesce(docs["lang"], F.lit("")).alias("part"),
         text_failures(text).alias("failed"), F.unhex(F.sha2(text, 256)).alias("digest"),
-    )
+    ), "judged-texts")
     marks = labels.groupBy("doc_id").agg(
         F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good"), F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic")
     )

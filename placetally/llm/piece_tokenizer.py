@@ -15,6 +15,7 @@ empty text; characters outside the vocabulary become their UTF-8 byte pieces.
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from placetally.llm.word_pool import WordPool, gather, lots
 
 SPACE = "▁"
 _SEGMENTS = re.compile(f"{SPACE}+[^{SPACE}]*")
+#: Tokens decoded together, or those of one text if it has more (bounds memory).
+DECODED = 250_000
 _NO_PAIR = np.iinfo(np.int64).max
 
 
@@ -248,7 +251,13 @@ def decode(ids: Column, model: bytes) -> Column:
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
         tables, _ = _load(model)
-        counts = np.asarray(lists.value_lengths().fill_null(0)).astype(np.int64)
-        return pa.array(tables.decode(np.asarray(lists.flatten().fill_null(tables.unknown)), counts), pa.string())
+        lot = np.cumsum(np.asarray(lists.value_lengths().fill_null(0)).astype(np.int64)) // DECODED
+        starts = [0, *(np.flatnonzero(np.diff(lot)) + 1).tolist(), len(lists)]
+        parts = []
+        for start, end in pairwise(starts):
+            some = lists.slice(start, end - start)
+            counts = np.asarray(some.value_lengths().fill_null(0)).astype(np.int64)
+            parts.append(pa.array(tables.decode(np.asarray(some.flatten().fill_null(tables.unknown)), counts), pa.string()))
+        return pa.concat_arrays(parts)
 
     return texts(ids)

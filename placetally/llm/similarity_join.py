@@ -8,10 +8,15 @@ that are similar enough differ in at most d shingles; with d + 1 blocks at
 least one is equal. Documents are therefore joined on equal blocks within
 bands of similar size, and candidates are verified on their full shingle sets.
 
+Every document also has a sketch of ``BITS`` parity bits. Its Hamming distance
+is such a lower bound too, so pairs beyond the limit are dropped before any
+shingle set is moved.
+
 Documents with equal sets are one node from the start. Small groups of equal
-blocks give candidate pairs. Members of large groups are gathered into
-families, whose members are compared by matrix product in blocks of bounded
-size that report only enough links to connect what belongs together.
+blocks give candidate pairs. Members of large groups are compared by matrix
+product in blocks of bounded size, first on their bit sketches, which leaves
+families of near-copies, then these on their shingle sets. Both report only
+enough links to connect what belongs together.
 
 A block that is empty in both documents tells nothing. Sketches of up to
 ``SALTED`` blocks are repeated with another hash until none is empty; beyond,
@@ -24,7 +29,7 @@ id count as one document with all their links.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,6 +47,8 @@ SMALL_GROUP = 6
 #: Members of a family that are compared with as many others in one task.
 FAMILY_BLOCK = 1000
 SALTED = 16
+#: Parity bits of a document's sketch.
+BITS = 2048
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -102,6 +109,30 @@ def sketch_keys(hashes: np.ndarray, similar: int) -> np.ndarray:
     return np.concatenate(keys)
 
 
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """The sketch: which of ``BITS`` groups of hashes hold an odd number."""
+    return np.packbits(np.bincount((_mixed(hashes) % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1).tobytes()
+
+
+def _may_link(distance: np.ndarray, size: np.ndarray, other: np.ndarray, similar: int) -> np.ndarray:
+    """Whether sets of these sizes that differ in at least ``distance`` shingles can be similar."""
+    return ((100 + similar) * distance <= (100 - similar) * (size + other)) & (100 * np.minimum(size, other) >= similar * np.maximum(size, other))
+
+
+def _near(pairs: DataFrame, sketches: DataFrame, similar: int) -> DataFrame:
+    """The candidate pairs whose sketches are near enough."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[c]), np.uint8).reshape(-1, BITS // 8) for c in ("one", "other"))
+            distance = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+            yield batch.loc[_may_link(distance, batch["size"].to_numpy(), batch["other_size"].to_numpy(), similar), ["a", "b"]]
+
+    first = sketches.select(F.col("node").alias("a"), F.col("bits").alias("one"), "size")
+    second = sketches.select(F.col("node").alias("b"), F.col("bits").alias("other"), F.col("size").alias("other_size"))
+    return pairs.join(first, "a").join(second, "b").mapInPandas(check, "a bigint, b bigint")
+
+
 def _sets(rows: DataFrame, words: int) -> DataFrame:
     """doc_id and its shingle hashes, sorted, as bytes."""
 
@@ -148,9 +179,20 @@ def family_links(nodes: np.ndarray, sets: list[np.ndarray], similar: int) -> lis
         matrix = np.zeros((len(sets), 4096), np.float32)
         matrix[member[low:high], column[low:high] - start] = 1
         shared += matrix @ matrix.T
-    linked = _similar(shared.astype(np.int64), sizes[:, None] + sizes[None, :], similar)
-    links, open_ = [], np.ones(len(sets), bool)
-    for start in range(len(sets)):
+    return spanning_links(nodes, _similar(shared.astype(np.int64), sizes[:, None] + sizes[None, :], similar))
+
+
+def sketch_links(nodes: np.ndarray, bits: list[bytes], sizes: np.ndarray, similar: int) -> list[tuple[int, int]]:
+    """Links that connect all members whose sketches are near enough."""
+    signs = np.unpackbits(np.frombuffer(b"".join(bits), np.uint8).reshape(-1, BITS // 8), axis=1).astype(np.float32) * 2 - 1
+    distance = (BITS - signs @ signs.T) / 2
+    return spanning_links(nodes, _may_link(distance, sizes[:, None], sizes[None, :], similar))
+
+
+def spanning_links(nodes: np.ndarray, linked: np.ndarray) -> list[tuple[int, int]]:
+    """Few of the links that still connect all that a symmetric matrix links."""
+    links, open_ = [], np.ones(len(nodes), bool)
+    for start in range(len(nodes)):
         if open_[start]:
             queue, open_[start] = [start], False
             while queue:
@@ -162,19 +204,21 @@ def family_links(nodes: np.ndarray, sets: list[np.ndarray], similar: int) -> lis
     return links
 
 
-def _compare_families(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
-    """Links within families (node, component), compared block against block."""
+def _compare_families(members: DataFrame, details: DataFrame, links: Callable[[pd.DataFrame], list[tuple[int, int]]]) -> DataFrame:
+    """Links within families (node, component), compared block against block.
+
+    ``details`` has what ``links`` needs to know of each node.
+    """
     sizes = members.groupBy("component").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("int").alias("blocks"))
     dealt = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     met = dealt.select(
-        "component", "node", F.col("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    ).select("component", "node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        "component", "node", F.col("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("across")
+    ).select("component", "node", F.least("block", "across").alias("low"), F.greatest("block", "across").alias("high"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = family_links(group["node"].to_numpy(), [np.frombuffer(h, np.uint64) for h in group["hashes"]], similar)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        return pd.DataFrame(links(group), columns=["a", "b"], dtype="int64")
 
-    return met.join(sets, "node").groupBy("component", "low", "high").applyInPandas(compare, "a bigint, b bigint")
+    return met.join(details, "node").groupBy("component", "low", "high").applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE, similar: int = SIMILAR) -> DataFrame:
@@ -189,12 +233,13 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, similar: int = SIMILA
             rows = []
             for text in batch["text"]:
                 hashes = shingles(text, words)
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketch_keys(hashes, similar).view(np.int64)))
-            out = pd.DataFrame(rows, columns=["n_shingles", "digest", "keys"])
+                keys = sketch_keys(hashes, similar).view(np.int64)
+                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), keys, parity_bits(hashes)))
+            out = pd.DataFrame(rows, columns=["n_shingles", "digest", "keys", "bits"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out.astype({"doc_id": "Int64"})
 
-    sketches = written(docs.mapInPandas(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>"), "sketches")
+    sketches = written(docs.mapInPandas(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, bits binary"), "sketches")
     nodes = written(
         sketches.filter("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "nodes"
     )
@@ -216,13 +261,22 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, similar: int = SIMILA
         .select(F.explode("nodes").alias("a"), "nodes").select("a", F.explode("nodes").alias("b")).filter("a < b").distinct()
     )
     large = equal.join(groups.filter(F.col("members") > SMALL_GROUP), "key").select(F.col("node").alias("a"), F.col("low").alias("b"))
-    families = written(components(large), "families")
-    together = families.select(F.col("node").alias("a"), F.col("component").alias("one"))
-    other = families.select(F.col("node").alias("b"), F.col("component").alias("other"))
-    pairs = written(small.join(together, "a", "left").join(other, "b", "left").filter("NOT one <=> other OR one IS NULL").select("a", "b"), "pairs")
+    chained = written(components(large), "chained-groups")
+    together = chained.select(F.col("node").alias("a"), F.col("component").alias("one"))
+    other = chained.select(F.col("node").alias("b"), F.col("component").alias("other"))
+    apart = small.join(together, "a", "left").join(other, "b", "left").filter("NOT one <=> other OR one IS NULL").select("a", "b")
+    bits = sketches.filter("n_shingles > 0").select("doc_id", "digest", "bits", F.col("n_shingles").alias("size")).join(
+        nodes.select("digest", "node"), "digest"
+    ).filter("doc_id = node").select("node", "bits", "size").dropDuplicates(["node"])
+    pairs = written(_near(apart, bits, similar), "pairs")
+    near = _compare_families(chained, bits, lambda group: sketch_links(group["node"].to_numpy(), group["bits"], group["size"].to_numpy(), similar))
+    families = written(components(near), "families")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).unionByName(families.select(F.col("node").alias("doc_id"))).distinct()
     sets = written(_sets(docs.join(wanted, "doc_id", "left_semi"), words), "shingle-sets")
-    links = _verify(pairs, sets, similar).unionByName(_compare_families(families, sets, similar)).unionByName(
+    within = _compare_families(families, sets, lambda group: family_links(
+        group["node"].to_numpy(), [np.frombuffer(h, np.uint64) for h in group["hashes"]], similar
+    ))
+    links = _verify(pairs, sets, similar).unionByName(within).unionByName(
         copies.select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     )
     found = components(links).select(F.col("node").alias("doc_id"), "component")
@@ -236,4 +290,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     with the smallest id stays. Rows without an id stay."""
     found = near_duplicates(docs)
     others = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("doc_id")).distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others, "doc_id", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
