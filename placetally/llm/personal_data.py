@@ -5,11 +5,12 @@ their format. These seeds show which words stand before and after personal
 data. Those words are lexical patterns; patterns and the strings they surround
 form a graph, on which Spark scores both in turn: a pattern by the share of
 known personal data among its known strings, a string by its best pattern.
-Numbers too short to identify anyone are known not to be personal data. Some
+Numbers too short to identify anyone, and strings written like a format whose own
+check they fail, are known not to be personal data. Some
 known strings are held out from learning; they show from which score on
 strings are personal data. Other strings with many digits that reach it are
-personal data too, of the kind their best pattern mostly shows, and then
-support further patterns.
+personal data too, of the kind their best pattern mostly shows if they could be
+of that kind, and then support further patterns.
 
 Positions are code points. Texts are matched in single passes without
 backtracking over long runs.
@@ -68,6 +69,28 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _refuted(value: Column) -> Column:
+    """Whether a string is written like a format but fails that format's own check."""
+    like = {"ip": r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$", "phone": r"^\+[0-9][\x20().0-9-]*$"}
+    looks = F.lit(False)
+    for kind, pattern in like.items():
+        looks = looks | (value.rlike(pattern) & ~_valid(kind, value))
+    return looks | (value.rlike(r"^[0-9](?:[\x20-]?[0-9])+$") & (F.length(_digits(value)) > 15))
+
+
+def _fits(kind: Column, value: Column) -> Column:
+    """Whether a string found by context could be of a kind at all: a phone
+    number in another notation, a card number among other characters, an IP
+    address of version 6, an e-mail address without a domain."""
+    digits = F.length(_digits(value))
+    return (
+        F.when(kind == "phone", value.rlike(r"^[+(]?[0-9][\x20().0-9/-]*$") & digits.between(6, 15))
+        .when(kind == "card", digits.between(16, 19) & _luhn(value))
+        .when(kind == "ip", value.rlike("^[0-9A-Fa-f]*:[0-9A-Fa-f:.]+$"))
+        .otherwise(value.contains("@"))
+    )
+
+
 def _spans(text: Column, kind: str, pattern: str, may: str) -> Column:
     """Valid matches of a pattern with the words around them.
 
@@ -89,7 +112,7 @@ def _spans(text: Column, kind: str, pattern: str, may: str) -> Column:
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     items = F.filter(
-        F.arrays_zip(between.alias("gap"), F.slice(between, 2, 2**31 - 1).alias("next"), matches.alias("value")),
+        F.arrays_zip(between.alias("gap"), F.slice(between, F.lit(2), F.size(between)).alias("next"), matches.alias("value")),
         lambda item: item["value"].isNotNull(),
     )
     none = F.array().cast(f"array<{_SPAN}>")
@@ -131,7 +154,8 @@ def learn_from_context(spans: DataFrame) -> DataFrame:
     ``spans`` has arrays ``known`` and ``others``. Mentions are counted per
     pattern and string first, so that frequent words cost one row per task.
     """
-    plain = (F.col("span.kind") == "other") & (F.length(_digits(F.col("span.value"))) < LEAST_DIGITS)
+    value = F.col("span.value")
+    plain = (F.col("span.kind") == "other") & ((F.length(_digits(value)) < LEAST_DIGITS) | _refuted(value))
     mentions = spans.select(F.explode(F.concat("known", "others")).alias("span")).select(
         F.explode(_patterns(F.col("span"))).alias("pattern"), F.col("span.value").alias("value"),
         F.when(plain, "plain").otherwise(F.col("span.kind")).alias("kind"),
@@ -152,7 +176,7 @@ def learn_from_context(spans: DataFrame) -> DataFrame:
         ).filter("share > 0")
         best = F.max(F.struct("share", "kind"))
         strings = written(
-            judged.join(patterns, "pattern").groupBy("value", "personal").agg(best.alias("best"))
+            judged.join(patterns, "pattern").filter(F.col("personal").isNotNull() | _fits(F.col("kind"), F.col("value"))).groupBy("value", "personal").agg(best.alias("best"))
             .select("value", "personal", F.floor(F.col("best.share") * 100).cast("int").alias("score"), "best.kind"),
             "scored-strings",
         )
@@ -191,10 +215,13 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         F.array_sort(F.transform(F.concat("known", "learned"), lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("masked_spans"),
     ).distinct()
 
+    # The rows travel as one column, so that theirs may have any name.
+    rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text")
+
     def cut(done: Column, span: Column) -> Column:
         """Copy the text up to a span; a span that begins inside the last one only extends it."""
         fresh = span["start"] >= done["at"]
-        kept = F.substring(docs["text"], done["at"] + 1, span["start"] - done["at"])
+        kept = F.substring(text, done["at"] + 1, span["start"] - done["at"])
         return F.struct(
             F.greatest(done["at"], span["end"]).alias("at"),
             F.when(fresh, F.concat(done["out"], F.array(F.concat(kept, F.lit("<"), span["kind"], F.lit(">"))))).otherwise(done["out"]).alias("out"),
@@ -202,7 +229,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     done = F.aggregate("masked_spans", start, cut)
-    masked = F.concat(F.array_join(done["out"], ""), F.substring(docs["text"], done["at"] + 1, F.length(docs["text"])))
-    same = docs["doc_id"].eqNullSafe(F.col("masked_id")) & (F.xxhash64(docs["text"]) == F.col("masked_content"))
-    new = F.when(F.col("masked_spans").isNull(), docs["text"]).otherwise(masked)
-    return docs.join(found, same, "left").select(*(new.alias(c) if c == "text" else docs[c] for c in docs.columns))
+    masked = F.concat(F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))
+    same = F.col("row.doc_id").eqNullSafe(F.col("masked_id")) & (F.xxhash64(text) == F.col("masked_content"))
+    new = F.when(F.col("masked_spans").isNull(), text).otherwise(masked)
+    return rows.join(found, same, "left").select(*(new.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))

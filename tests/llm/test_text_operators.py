@@ -232,6 +232,68 @@ def test_fingerprints_follow_the_text(spark, odd_rows):
     assert fingerprints.add_fingerprint(odd_rows, fingerprints.lexicon(odd_rows), "text", "p").count() == len(ODD)
 
 
+def test_stages_take_columns_of_any_name(spark):
+    names = ["copies", "copy_id", "removed_lines", "a.b", "masked_id", "run", "node", "bits"]
+    docs = spark.createDataFrame([(i, f"write to me{i}@example.org now", *names) for i in range(3)], ["doc_id", "text", *names])
+    for stage in (line_dedup.remove_repeats, personal_data.mask_personal_data, similarity_join.keep_one_of_each):
+        row = stage(docs).filter("doc_id = 0").first()
+        assert [row[name] for name in names if name != "removed_lines"] == [name for name in names if name != "removed_lines"]
+
+
+def test_similar_documents_at_five_words(spark):
+    """Near-copies around the limit, among texts that only share a passage."""
+    rng = random.Random(11)
+    passage, rows = words(rng, 60), []
+    for _ in range(40):
+        own = words(rng, rng.choice([40, 150])).split()
+        rows.append(f"{' '.join(own)} {passage}")
+        for changes in (1, 3, 6):
+            copy = list(own)
+            for _ in range(changes):
+                copy[rng.randrange(len(copy))] = "new"
+            rows.append(f"{' '.join(copy)} {passage}")
+    sets = [{tuple(text.split()[k:k + 5]) for k in range(len(text.split()) - 4)} for text in rows]
+    group = list(range(len(rows)))
+    for a, b in combinations(range(len(rows)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    result = similarity_join.near_duplicates(spark.createDataFrame(list(enumerate(rows)), SCHEMA)).collect()
+    assert [row["component_id"] for row in sorted(result)] == group
+
+
+def test_formats_equal_plain_patterns(spark):
+    """Made-up texts of digits and marks against the formats as plain rules."""
+    rng = random.Random(12)
+    texts = ["".join(rng.choices(["4", "11", "0", "255", ".", "-", " ", "+", "(", ")", "@", "a", "b.c", "4111 1111 1111 1111"], k=25)) for _ in range(300)]
+
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    def spans(text: str) -> list[tuple[str, int, int]]:
+        rules = {
+            "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+            "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+            "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+            "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15),
+        }
+        return sorted((kind, m.start(), m.end()) for kind, (rule, valid) in rules.items() for m in re.finditer(rule, text) if valid(m[0]))
+
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), SCHEMA)).collect()
+    assert {row["doc_id"]: sorted((s["kind"], s["start"], s["end"]) for s in row["known"]) for row in found} == {i: spans(t) for i, t in enumerate(texts)}
+
+
+def test_the_word_after_tells_too(spark):
+    """Made-up numbers known by the next word alone; rejected card numbers are never reported."""
+    rng = random.Random(13)
+    rows = [(i, f"{words(rng, 2)} +1 (555) 010-{i:04d} anytime {words(rng, 2)}") for i in range(120)]
+    rows += [(200 + i, f"{words(rng, 2)} (555) 010-{i + 500:04d} anytime {words(rng, 2)}") for i in range(20)]
+    rows += [(300 + i, f"{words(rng, 2)} 411111111111{i + 1000} anytime {words(rng, 2)}") for i in range(3)]
+    rows += [(400 + i, f"{words(rng, 2)} {i + 100} pages {words(rng, 2)}") for i in range(60)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, SCHEMA)).filter(F.size("learned") > 0).collect()
+    assert {row["doc_id"]: [s["value"] for s in row["learned"]] for row in found} == {200 + i: [f"(555) 010-{i + 500:04d}"] for i in range(20)}
+
+
 def test_empty_tables_give_empty_results(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similarity_join.near_duplicates(empty).count() == 0
