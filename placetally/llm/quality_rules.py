@@ -34,6 +34,9 @@ MOST_COVERED = 0.5
 #: The largest share of a document that one repeated passage may be.
 MOST_IN_ONE = 0.35
 
+#: Characters of text that are searched for repeats together (bounds memory).
+TOGETHER = 1_000_000
+
 _SYMBOLS = "#*$%&|<>"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SPACE = " \t\n\v\f\r"
@@ -149,7 +152,7 @@ def measure(text: Column) -> Column:
 
     @F.pandas_udf(MEASURES)
     def measures(texts: pd.Series) -> pd.DataFrame:
-        parts = [_measure(some) for some in slices([t or "" for t in texts])]
+        parts = [_measure(some) for some in slices([t or "" for t in texts], TOGETHER)]
         return pd.concat(parts, ignore_index=True) if parts else _measure([])
 
     return measures(text)

@@ -44,6 +44,8 @@ _BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Marks other than the apostrophe, which can belong to the letters after it.
 _MARK = r"[!-&(-/:-@\[-`{-~]"
 
+#: Distinct words whose ids are remembered by each Python worker.
+REMEMBERED = 150_000
 _POOLS: dict[str, tuple[WordPool, str]] = {}
 
 
@@ -73,7 +75,7 @@ def _pool(tokenizer: str) -> tuple[WordPool, str]:
 
         # Special tokens written out in a text, and capitals with an accent of their own.
         special = [re.escape(token.content) for token in loaded.get_added_tokens_decoder().values()]
-        _POOLS[tokenizer] = WordPool(encode_words), "(?i:" + "|".join([*special, r"[a-z]\pM"]) + ")"
+        _POOLS[tokenizer] = WordPool(encode_words, REMEMBERED), "(?i:" + "|".join([*special, r"[a-z]\pM"]) + ")"
     return _POOLS[tokenizer]
 
 

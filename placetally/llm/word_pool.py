@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct words remembered before the pool starts afresh (bounds its memory).
+#: Distinct words remembered, unless the caller says otherwise (bounds memory).
 POOL_WORDS = 400_000
 
 
@@ -35,10 +35,13 @@ class _Index(dict):
 
 
 class WordPool:
-    """``encode_words`` maps a list of words to their flat ids and lengths."""
+    """``encode_words`` maps a list of words to their flat ids and lengths.
 
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
-        self.encode_words = encode_words
+    The pool starts afresh once it holds more than ``most`` words.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = POOL_WORDS):
+        self.encode_words, self.most = encode_words, most
         self._clear()
 
     def _clear(self) -> None:
@@ -49,7 +52,7 @@ class WordPool:
 
     def ids(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Flat token ids of texts given as lists of words, and tokens per text."""
-        if len(self.index) > POOL_WORDS:
+        if len(self.index) > self.most:
             self._clear()
         known = len(self.index)
         counts = np.asarray(texts.value_lengths()).astype(np.int64)
