@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.llm.word_pool import slices
+from placetally.llm.word_pool import give_back, slices
 
 #: The fewest words a document may have.
 LEAST_WORDS = 20
@@ -153,6 +153,7 @@ def measure(text: Column) -> Column:
     @F.pandas_udf(MEASURES)
     def measures(texts: pd.Series) -> pd.DataFrame:
         parts = [_measure(some) for some in slices([t or "" for t in texts], TOGETHER)]
+        give_back()
         return pd.concat(parts, ignore_index=True) if parts else _measure([])
 
     return measures(text)

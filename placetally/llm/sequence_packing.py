@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placetally.llm.scratch import written
-from placetally.llm.word_pool import WordPool, lots
+from placetally.llm.word_pool import WordPool, give_back, lots
 
 SEQUENCE = 4096
 #: Pieces that are packed together.
@@ -44,8 +44,8 @@ _BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 #: Marks other than the apostrophe, which can belong to the letters after it.
 _MARK = r"[!-&(-/:-@\[-`{-~]"
 
-#: Distinct words whose ids are remembered by each Python worker.
-REMEMBERED = 150_000
+#: Bytes of text that are split into words together (bounds memory).
+TOGETHER = 1_000_000
 _POOLS: dict[str, tuple[WordPool, str]] = {}
 
 
@@ -75,7 +75,7 @@ def _pool(tokenizer: str) -> tuple[WordPool, str]:
 
         # Special tokens written out in a text, and capitals with an accent of their own.
         special = [re.escape(token.content) for token in loaded.get_added_tokens_decoder().values()]
-        _POOLS[tokenizer] = WordPool(encode_words, REMEMBERED), "(?i:" + "|".join([*special, r"[a-z]\pM"]) + ")"
+        _POOLS[tokenizer] = WordPool(encode_words), "(?i:" + "|".join([*special, r"[a-z]\pM"]) + ")"
     return _POOLS[tokenizer]
 
 
@@ -106,13 +106,14 @@ def token_pieces(text: Column, tokenizer: str, end: int) -> Column:
     def pieces(texts: pa.Array) -> pa.Array:
         pool, fixed = _pool(tokenizer)
         found = []
-        for some in lots(texts):
+        for some in lots(texts, TOGETHER):
             flat, counts = pool.ids(_words(some, fixed))
             ends = np.cumsum(counts)
             data = np.insert(flat, ends, end).astype("<u4", copy=False)
             ends += np.arange(1, len(ends) + 1)
             for first, last in zip((ends - counts - 1).tolist(), ends.tolist(), strict=True):
                 found.append([data[at:min(at + SEQUENCE, last)].tobytes() for at in range(first, last, SEQUENCE)])
+        give_back()
         return pa.array(found, pa.list_(pa.binary()))
 
     return pieces(text)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Distinct words remembered, unless the caller says otherwise (bounds memory).
+#: Distinct words remembered before the pool starts afresh (bounds its memory).
 POOL_WORDS = 400_000
 
 
@@ -35,13 +35,10 @@ class _Index(dict):
 
 
 class WordPool:
-    """``encode_words`` maps a list of words to their flat ids and lengths.
+    """``encode_words`` maps a list of words to their flat ids and lengths."""
 
-    The pool starts afresh once it holds more than ``most`` words.
-    """
-
-    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = POOL_WORDS):
-        self.encode_words, self.most = encode_words, most
+    def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode_words = encode_words
         self._clear()
 
     def _clear(self) -> None:
@@ -52,7 +49,7 @@ class WordPool:
 
     def ids(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """Flat token ids of texts given as lists of words, and tokens per text."""
-        if len(self.index) > self.most:
+        if len(self.index) > POOL_WORDS:
             self._clear()
         known = len(self.index)
         counts = np.asarray(texts.value_lengths()).astype(np.int64)
@@ -70,6 +67,12 @@ class WordPool:
         return gather(self.flat, self.starts[words], lengths), np.diff(ends)
 
 
+def give_back() -> None:
+    """Return memory that Arrow keeps for later batches. Python workers wait
+    beside each other between stages, and none needs what the last one used."""
+    pa.default_memory_pool().release_unused()
+
+
 def lots(texts: pa.Array, most: int = 3_000_000) -> Iterator[pa.Array]:
     """Split a column of texts, nulls made empty, into runs of about ``most``
     bytes, to bound memory."""
