@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 
 from placetally.llm.components import components
 from placetally.llm.scratch import written
+from placetally.llm.word_pool import give_back
 
 #: Words in a shingle and similarity in percent, unless the caller says otherwise.
 SHINGLE, SIMILAR = 5, 80
@@ -139,6 +140,7 @@ def _sets(rows: DataFrame, words: int) -> DataFrame:
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"node": batch["doc_id"], "hashes": [shingles(t, words).tobytes() for t in batch["text"]]})
+            give_back()
 
     return rows.mapInPandas(convert, "node bigint, hashes binary")
 
@@ -238,6 +240,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, similar: int = SIMILA
             out = pd.DataFrame(rows, columns=["n_shingles", "digest", "keys", "bits"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out.astype({"doc_id": "Int64"})
+            del rows, out
+            give_back()
 
     sketches = written(docs.mapInPandas(sketch, "doc_id bigint, n_shingles bigint, digest binary, keys array<bigint>, bits binary"), "sketches")
     nodes = written(

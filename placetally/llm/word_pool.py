@@ -8,6 +8,7 @@ texts by gathering from it.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from itertools import islice
 
@@ -68,9 +69,13 @@ class WordPool:
 
 
 def give_back() -> None:
-    """Return memory that Arrow keeps for later batches. Python workers wait
-    beside each other between stages, and none needs what the last one used."""
+    """Return memory that Arrow and the C library keep for later batches. Python
+    workers wait beside each other between stages, and none needs what the last
+    one used."""
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
 
 
 def lots(texts: pa.Array, most: int = 3_000_000) -> Iterator[pa.Array]:
