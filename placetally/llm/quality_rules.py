@@ -18,10 +18,11 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placetally.llm.word_pool import give_back, slices
+from placetally.llm.word_pool import give_back, lots
 
 #: The fewest words a document may have.
 LEAST_WORDS = 20
@@ -34,7 +35,7 @@ MOST_COVERED = 0.5
 #: The largest share of a document that one repeated passage may be.
 MOST_IN_ONE = 0.35
 
-#: Characters of text that are searched for repeats together (bounds memory).
+#: Bytes of text that are searched for repeats together (bounds memory).
 TOGETHER = 1_000_000
 
 _SYMBOLS = "#*$%&|<>"
@@ -66,7 +67,7 @@ def repeat_lengths(document: np.ndarray, word: np.ndarray) -> np.ndarray:
     marks = np.setdiff1d(np.arange(total), at, assume_unique=True)
     keys[marks] = int(keys[at].max()) + 1 + np.arange(len(marks))
     order = np.argsort(keys, kind="stable")
-    rank = _ranks(keys[order], order, np.zeros(total, np.int64), 0)
+    rank = _ranks(keys[order], order, np.zeros(total, np.int32), 0)
     levels, step = [rank], 1
     counts = np.bincount(rank, minlength=total)
     active = np.flatnonzero(counts[rank] > 1)
@@ -150,11 +151,12 @@ def _measure(texts: list[str]) -> pd.DataFrame:
 def measure(text: Column) -> Column:
     """Counts and verdict of a text column, as a struct (see ``MEASURES``)."""
 
-    @F.pandas_udf(MEASURES)
-    def measures(texts: pd.Series) -> pd.DataFrame:
-        parts = [_measure(some) for some in slices([t or "" for t in texts], TOGETHER)]
+    @F.arrow_udf(MEASURES)
+    def measures(texts: pa.Array) -> pa.Array:
+        parts = [_measure(some.to_pylist()) for some in lots(texts, TOGETHER)]
         give_back()
-        return pd.concat(parts, ignore_index=True) if parts else _measure([])
+        found = pd.concat(parts, ignore_index=True) if parts else _measure([])
+        return pa.RecordBatch.from_pandas(found, preserve_index=False).to_struct_array()
 
     return measures(text)
 

@@ -19,6 +19,7 @@ import math
 import random
 import re
 from bisect import bisect_left, insort
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -46,37 +47,34 @@ _MARK = r"[!-&(-/:-@\[-`{-~]"
 
 #: Bytes of text that are split into words together (bounds memory).
 TOGETHER = 1_000_000
-_POOLS: dict[str, tuple[WordPool, str]] = {}
 
 
 def _pool(tokenizer: str) -> tuple[WordPool, str]:
-    """Token ids per word, kept within a Python worker, and a pattern of texts
-    in which case or marks must stay as they are."""
-    if tokenizer not in _POOLS:
-        import tokenizers
-
-        loaded = tokenizers.Tokenizer.from_str(tokenizer)
-        model = loaded.model
-
-        def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [
-                [t.id for t in model.tokenize(word if word.isascii() else word.lower().encode().decode("latin-1").translate(_BYTES))]
-                if _PLAIN.fullmatch(word) else None
-                for word in words
-            ]
-            rest = [k for k, ids in enumerate(found) if ids is None]
-            for at in range(0, len(rest), 2000):
-                some = rest[at:at + 2000]
-                encoded = loaded.encode_batch_fast([words[k] for k in some], add_special_tokens=False)
-                for k, e in zip(some, encoded, strict=True):
-                    found[k] = e.ids
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
-
-        # Special tokens written out in a text, and capitals with an accent of their own.
-        special = [re.escape(token.content) for token in loaded.get_added_tokens_decoder().values()]
-        _POOLS[tokenizer] = WordPool(encode_words), "(?i:" + "|".join([*special, r"[a-z]\pM"]) + ")"
-    return _POOLS[tokenizer]
+    """Token ids per word, and a pattern of texts in which case or marks must
+    stay as they are."""
+    import tokenizers
+
+    loaded = tokenizers.Tokenizer.from_str(tokenizer)
+    model = loaded.model
+
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [
+            [t.id for t in model.tokenize(word if word.isascii() else word.lower().encode().decode("latin-1").translate(_BYTES))]
+            if _PLAIN.fullmatch(word) else None
+            for word in words
+        ]
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        for at in range(0, len(rest), 2000):
+            some = rest[at:at + 2000]
+            encoded = loaded.encode_batch_fast([words[k] for k in some], add_special_tokens=False)
+            for k, e in zip(some, encoded, strict=True):
+                found[k] = e.ids
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
+
+    # Special tokens written out in a text, and capitals with an accent of their own.
+    special = [re.escape(token.content) for token in loaded.get_added_tokens_decoder().values()]
+    return WordPool(encode_words), "(?i:" + "|".join([*special, r"[a-z]\pM"]) + ")"
 
 
 def _words(texts: pa.Array, fixed: str) -> pa.ListArray:
@@ -103,18 +101,22 @@ def token_pieces(text: Column, tokenizer: str, end: int) -> Column:
     """
 
     @F.arrow_udf("array<binary>")
-    def pieces(texts: pa.Array) -> pa.Array:
+    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pool, fixed = _pool(tokenizer)
-        found = []
-        for some in lots(texts, TOGETHER):
-            flat, counts = pool.ids(_words(some, fixed))
-            ends = np.cumsum(counts)
-            data = np.insert(flat, ends, end).astype("<u4", copy=False)
-            ends += np.arange(1, len(ends) + 1)
-            for first, last in zip((ends - counts - 1).tolist(), ends.tolist(), strict=True):
-                found.append([data[at:min(at + SEQUENCE, last)].tobytes() for at in range(first, last, SEQUENCE)])
+        for texts in batches:
+            found = []
+            for some in lots(texts, TOGETHER):
+                flat, counts = pool.ids(_words(some, fixed))
+                ends = np.cumsum(counts)
+                data = np.insert(flat, ends, end).astype("<u4", copy=False)
+                ends += np.arange(1, len(ends) + 1)
+                for first, last in zip((ends - counts - 1).tolist(), ends.tolist(), strict=True):
+                    found.append([data[at:min(at + SEQUENCE, last)].tobytes() for at in range(first, last, SEQUENCE)])
+            yield pa.array(found, pa.list_(pa.binary()))
+            del found
+        # Tokenizer and words go with the task; the worker may have other work next.
+        del pool
         give_back()
-        return pa.array(found, pa.list_(pa.binary()))
 
     return pieces(text)
 

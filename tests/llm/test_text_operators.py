@@ -125,10 +125,32 @@ def test_repeated_passages_go_whole(spark):
     "ห้องสมุดของเมืองเปิดทุกวันเวลาเก้าโมงเช้า\nผู้อ่านสามารถยืมหนังสือและนิตยสารได้ฟรี\n",
 ])
 def test_passages_without_spaces_are_compared(passage):
-    first, second = ({run: (a, b) for a, b, run in line_dedup.runs(line_dedup.split_lines(text))} for text in (f"one\n{passage}two", f"{passage}three"))
+    found = line_dedup.runs([line_dedup.split_lines(text) for text in (f"one\n{passage}two", f"{passage}three")])
+    first, second = ({(r.run, r.check): (r.first, r.last) for r in found[found.document == k].itertuples()} for k in (0, 1))
     assert [second[run] for run in first.keys() & second.keys()] == [(0, 2)]
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    """Every stretch of lines is compared with every earlier one."""
+    rng = random.Random(21)
+    lines = [words(rng, size) + ".\n" for size in (1, 2, 4, 5, 7, 11, 12, 20, 49, 50, 60)]
+    texts = {i: [rng.choice(lines) if rng.random() < 0.7 else words(rng, rng.randint(1, 15)) + ".\n" for _ in range(rng.randint(0, 14))] for i in range(60)}
+    seen, left = set(), {}
+    for i, text in texts.items():
+        gone = set()
+        for a in range(len(text)):
+            for b in range(a + 1, len(text) + 1):
+                run = tuple(text[a:b])
+                if sum(len(line.split()) for line in run) >= (12 if b - a > 1 else 50):
+                    if run in seen:
+                        gone.update(range(a, b))
+                    seen.add(run)
+        left[i] = "".join(line for k, line in enumerate(text) if k not in gone)
+    result = line_dedup.remove_repeats(spark.createDataFrame([(i, "".join(text)) for i, text in texts.items()], SCHEMA)).collect()
+    assert {row["doc_id"]: row["text"] for row in result} == left
+    assert len({*left.values()}) > 20 and left != {i: "".join(text) for i, text in texts.items()}
+
+
 def test_ip_addresses_may_have_zero_parts(spark):
     good = ["10.0.0.1", "192.168.0.1", "127.0.0.1", "0.0.0.0", "8.8.8.8", "1.00.007.255"]
     rows = [(i, f"host {address} is up") for i, address in enumerate([*good, "1.2.3.256", "1.0256.3.4"])]
