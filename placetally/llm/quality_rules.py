@@ -153,8 +153,10 @@ def measure(text: Column) -> Column:
 
     @F.arrow_udf(MEASURES)
     def measures(texts: pa.Array) -> pa.Array:
-        parts = [_measure(some.to_pylist()) for some in lots(texts, TOGETHER)]
-        give_back()
+        parts = []
+        for some in lots(texts, TOGETHER):
+            parts.append(_measure(some.to_pylist()))
+            give_back()
         found = pd.concat(parts, ignore_index=True) if parts else _measure([])
         return pa.RecordBatch.from_pandas(found, preserve_index=False).to_struct_array()
 
