@@ -140,9 +140,9 @@ def kept_columns(spark: SparkSession, folder: str, table: str) -> list[str]:
     return _KEPT[key]
 
 
-def daily_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily rows of both wide feeds (not written)."""
+def daily_rows(spark: SparkSession, folder: str, counties: DataFrame | None = None) -> DataFrame:
+    """Daily rows of both wide feeds, if given only of ``counties`` (not written)."""
     return feeds.ingest_feeds(
         spark, read_table(spark, folder, "cases_feed"), read_table(spark, folder, "deaths_feed"),
-        (kept_columns(spark, folder, "cases_feed"), kept_columns(spark, folder, "deaths_feed")),
+        (kept_columns(spark, folder, "cases_feed"), kept_columns(spark, folder, "deaths_feed")), counties,
     )

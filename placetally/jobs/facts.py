@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetally.plans import checks, epidemics, facts
+from placetally.plans import checks, curves, epidemics, facts, forecasts
+from placetally.session import fresh_folder
 from placetally.sources.tables import read_table
 from placetally.jobs.context import warehouse
 
@@ -101,6 +102,18 @@ def county_reproduction_number(spark: SparkSession, folder: str) -> DataFrame:
     return epidemics.county_reproduction_number(epidemics.county_days(warehouse(spark, folder)))
 
 
+def forecast_county_cases(spark: SparkSession, folder: str) -> DataFrame:
+    return forecasts.forecast_county_cases(epidemics.county_days(warehouse(spark, folder)))
+
+
+def cluster_county_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties grouped by the course of their cases. The profiles, one row per
+    county, are written first, as grouping reads them again and again."""
+    path = fresh_folder(spark, folder, "county-profiles")
+    curves.monthly_profiles(epidemics.county_days(warehouse(spark, folder))).write.parquet(path)
+    return curves.cluster_county_curves(spark.read.parquet(path))
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_primary_keys(warehouse(spark, folder))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placetally.plans import feeds, geography, revisions
+from placetally.plans import estimates, feeds, geography, revisions
 from placetally.schemas import DAILY
 from placetally.sources.tables import read_table
 from placetally.jobs.context import daily_rows, kept_columns, write_staged
@@ -102,3 +102,25 @@ def feed_revision_history(spark: SparkSession, folder: str) -> DataFrame:
         for table, label in FEEDS
     ]
     return parts[0].unionByName(parts[1])
+
+
+def balanced_county_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete, never negative daily counts per county from both feeds."""
+    counties = _county_geography(spark, folder)
+    parts = [
+        estimates.balanced_county_counts(spark, read_table(spark, folder, table), label, counties, kept_columns(spark, folder, table))
+        for table, label in FEEDS
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def nowcast_recent_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest days of both feeds, with an estimate of their final counts."""
+    counties = _county_geography(spark, folder)
+    parts = []
+    for table, label in FEEDS:
+        names = (f"{table}_prior", table)
+        earlier, later = (read_table(spark, folder, name) for name in names)
+        kept = tuple(kept_columns(spark, folder, name) for name in names)
+        parts.append(estimates.nowcast_recent_counts(spark, earlier, later, label, counties, kept))
+    return parts[0].unionByName(parts[1])

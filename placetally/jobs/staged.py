@@ -49,7 +49,7 @@ def staged_feed_differences(spark: SparkSession, folder: str) -> DataFrame:
     """County-days where the staged load and the wide feeds disagree."""
     w = warehouse(spark, folder)
     loaded = compare.fact_rows(w.table("cases"), w.table("deaths"))
-    return compare.staged_feed_differences(loaded, compare.feed_fact_rows(daily_rows(spark, folder), w.table("counties")))
+    return compare.staged_feed_differences(loaded, compare.feed_fact_rows(daily_rows(spark, folder, w.table("counties"))))
 
 
 # DuckDB SQL stating what the staged-line checks return, over the input tables.

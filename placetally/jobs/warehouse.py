@@ -83,7 +83,7 @@ def upsert_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse; returns every row of both tables afterwards. A merge that is
     refused is logged in its error log and leaves both tables as they were."""
     w = context.forked_warehouse(spark, folder, "merge")
-    source = feed_fact_rows(context.daily_rows(spark, folder), w.table("counties"))
+    source = feed_fact_rows(context.daily_rows(spark, folder, w.table("counties")))
     if not upsert_daily_facts_into(w, source):
         w.log_error(plan.new_run_id(), 0, "upsert_daily_facts", "SOURCE_KEY_CONFLICT", "a fact key of the feeds has two different quantities")
     return fact_rows(w.table("cases"), w.table("deaths"))

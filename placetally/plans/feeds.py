@@ -130,33 +130,41 @@ def total_sql(frame: DataFrame, column: str) -> str:
     return f"TRY_CAST({quote_name(column)} AS DECIMAL(38,6))"
 
 
-def daily_from_prepared(prepared: PreparedFeed, label: str) -> DataFrame:
-    kept = prepared.with_totals().filter(prepared.complete())
+def daily_from_prepared(
+    prepared: PreparedFeed, label: str, counties: DataFrame | None = None, dates: set[_dt.date] | None = None
+) -> DataFrame:
+    """Daily rows of a prepared feed, if asked only those of known ``counties``
+    or of some ``dates``. Both are chosen before a feed row becomes a row per date."""
+    kept = prepared.with_totals().filter(prepared.complete()).select(*padded_keys(), "_totals")
+    if counties is not None:
+        kept = semi_join_known_keys(kept, counties, KEYS)
     daily = unpivot_dates(cumulative_to_daily(F.col("_totals")), prepared.dates)
-    rows = kept.select(*padded_keys(), F.inline(daily)).withColumn(
-        "quantity", F.col("quantity").cast("long")
-    )
+    if dates is not None:
+        daily = F.filter(daily, lambda day: day["reportdate"].isin(*dates))
+    rows = kept.select(*KEYS, F.inline(daily)).withColumn("quantity", F.col("quantity").cast("long"))
     return tag_measure(rows, label).select(*DAILY_COLUMNS)
 
 
 def daily_counts(
-    spark: SparkSession, feed: DataFrame, label: str = "cases", kept: list[str] | None = None
+    spark: SparkSession, feed: DataFrame, label: str = "cases", kept: list[str] | None = None,
+    counties: DataFrame | None = None,
 ) -> DataFrame:
-    """One daily increment per kept feed row and kept date:
-    ``statefips, countyfips, reportdate, quantity, type``."""
+    """One daily increment per kept feed row (of ``counties``, if given) and
+    kept date: ``statefips, countyfips, reportdate, quantity, type``."""
     prepared = prepare_feed(spark, feed, kept=kept)
     if not prepared.kept_columns:
         return spark.createDataFrame([], "statefips string, countyfips string, reportdate date, quantity bigint, type string")
-    return daily_from_prepared(prepared, label)
+    return daily_from_prepared(prepared, label, counties)
 
 
 def ingest_feeds(
     spark: SparkSession, cases_feed: DataFrame, deaths_feed: DataFrame,
-    kept: tuple[list[str] | None, list[str] | None] = (None, None),
+    kept: tuple[list[str] | None, list[str] | None] = (None, None), counties: DataFrame | None = None,
 ) -> DataFrame:
-    """Daily rows of both feeds, each cleaned on its own, as one table."""
-    return daily_counts(spark, cases_feed, "cases", kept[0]).unionByName(
-        daily_counts(spark, deaths_feed, "deaths", kept[1])
+    """Daily rows of both feeds (of ``counties``, if given), each cleaned on
+    its own, as one table."""
+    return daily_counts(spark, cases_feed, "cases", kept[0], counties).unionByName(
+        daily_counts(spark, deaths_feed, "deaths", kept[1], counties)
     )
 
 

@@ -8,6 +8,7 @@ import pytest
 from placetally.jobs import facts, feeds, geography, staged, warehouse
 from placetally.plans import checks as checks_sql
 from placetally.plans import epidemics as epidemics_sql
+from placetally.plans import estimates as estimates_sql
 from placetally.plans import facts as facts_sql
 from placetally.plans import feeds as feeds_sql
 from placetally.plans import geography as geo_sql
@@ -67,6 +68,8 @@ CASES = {
     "state_case_death_lag": (facts.state_case_death_lag, epidemics_sql.STATE_CASE_DEATH_LAG_SQL, ()),
     "county_reproduction_number": (facts.county_reproduction_number, epidemics_sql.COUNTY_REPRODUCTION_NUMBER_SQL, ()),
     "feed_revision_history": (feeds.feed_revision_history, revisions_sql.FEED_REVISION_HISTORY_SQL, ()),
+    "balanced_county_counts": (feeds.balanced_county_counts, estimates_sql.BALANCED_COUNTY_COUNTS_SQL, ()),
+    "nowcast_recent_counts": (feeds.nowcast_recent_counts, estimates_sql.NOWCAST_RECENT_COUNTS_SQL, ()),
     "empty_feed_dates": (feeds.empty_feed_dates, feeds_sql.EMPTY_FEED_DATES_SQL, ()),
     "feed_date_headers": (feeds.feed_date_headers, feeds_sql.FEED_DATE_HEADERS_SQL, ()),
     "incomplete_feed_rows": (feeds.incomplete_feed_rows, feeds_sql.INCOMPLETE_FEED_ROWS_SQL, ()),
@@ -101,7 +104,7 @@ def test_upsert_daily_facts_matches_sql_and_repeats(spark, medium, medium_duck):
 
     assert_same(warehouse.upsert_daily_facts(spark, medium), medium_duck, warehouse.UPSERT_DAILY_FACTS_SQL)
     w = context.private_steps(spark, medium, [4, 6])
-    source = feed_fact_rows(context.daily_rows(spark, medium), w.table("counties"))
+    source = feed_fact_rows(context.daily_rows(spark, medium, w.table("counties")))
     assert merge(w, source)
     once = sorted(fact_rows(w.table("cases"), w.table("deaths")).collect())
     assert merge(w, source)
