@@ -4,7 +4,7 @@ A feed is republished with one more running-total column a day. Instead of
 differencing the whole history again, the job keeps, per feed, under a state
 folder:
 
-* a **rows** table: for every feed row (by a caller-supplied row key), its
+* a **rows** table: for every feed row (by its place in the publication), its
   padded codes, whether it is still complete, and its last kept total;
 * **segments**: the daily rows produced by each publication, appended and
   never rewritten;
@@ -15,8 +15,8 @@ A new publication reads only the new date columns (and columns that were
 empty before, since they may have filled). The first new date is differenced
 against each row's last kept total; a row with a missing cell in a new column
 is marked incomplete, which retracts its earlier daily rows from the output.
-When an earlier empty column fills, or rows appear or vanish, the increment
-cannot be applied and the feed is rebuilt from the publication in full. The
+When an earlier empty column fills, or a place no longer holds the same codes
+and last total (rows appeared, vanished or moved), the increment cannot be applied and the feed is rebuilt from the publication in full. The
 output is always what a full rebuild of the latest publication gives; running
 again on the same publication changes nothing.
 """
@@ -37,10 +37,13 @@ from placetally.sources import store
 ROW_KEY = "row_key"
 
 
-def positional_row_key() -> Column:
-    """Row key for feeds republished as Parquet in the same row order: the
-    row's position in its file."""
-    return F.col("_metadata.row_index")
+def positional_row_key(feed: DataFrame) -> Column:
+    """Row key of a feed read from Parquet files: the file's place among the
+    feed's files by name, and the row's position in it."""
+    # The two lists of files write the slashes after the scheme differently.
+    path = lambda file: F.regexp_replace(file, "^([^:/]+):/+", "$1:/")
+    files = F.transform(F.array(*map(F.lit, sorted(feed.inputFiles()))), path)
+    return F.concat_ws(":", F.array_position(files, path(F.col("_metadata.file_path"))), F.col("_metadata.row_index"))
 
 
 class FeedState:
@@ -86,6 +89,19 @@ def _dates(headers: list[str]):
     return dates
 
 
+def _rows_moved(frame: DataFrame, previous: DataFrame, kept: list[str]) -> bool:
+    """Whether any place of the publication holds another row than before. Of
+    the earlier date columns only the last one with values is read."""
+    last = F.expr(total_sql(frame, kept[-1])) if kept else F.lit(None)
+
+    def side(rows: DataFrame, total: Column, name: str) -> DataFrame:
+        return rows.select(ROW_KEY, F.struct("statefips", "countyfips", total.cast("decimal(38,6)").alias("total")).alias(name))
+
+    now = side(frame.select(ROW_KEY, *padded_keys(), last.alias("last_total")), F.col("last_total"), "now")
+    both = now.join(side(previous, F.col("last_total"), "before"), ROW_KEY, "full_outer")
+    return not both.filter(~F.col("now").eqNullSafe(F.col("before"))).isEmpty()
+
+
 def refresh_feed(spark: SparkSession, feed: DataFrame, label: str, root: str) -> DataFrame:
     """Bring the daily counts of ``feed`` (with a ``row_key`` column) up to
     date in the state folder ``root`` and return them (``statefips,
@@ -105,10 +121,7 @@ def refresh_feed(spark: SparkSession, feed: DataFrame, label: str, root: str) ->
         return state.output(manifest)
 
     previous = spark.read.parquet(manifest["rows"])
-    keys_now = frame.select(ROW_KEY)
-    changed_rows = keys_now.join(previous, ROW_KEY, "left_anti").limit(1).count() + \
-        previous.join(keys_now, ROW_KEY, "left_anti").limit(1).count()
-    if changed_rows:
+    if _rows_moved(frame, previous, [h for h in manifest["headers"] if h not in set(manifest["empty"])]):
         return _rebuild(spark, state, frame, date_columns, label)
 
     kept_new = non_empty_columns(frame, new)
@@ -140,7 +153,7 @@ def refresh_feed(spark: SparkSession, feed: DataFrame, label: str, root: str) ->
     rows_path = state.new_path("rows")
     stepped.select(
         ROW_KEY, "statefips", "countyfips", "complete",
-        F.coalesce(last.cast("decimal(38,6)"), F.col("last_total")).alias("last_total"),
+        last.cast("decimal(38,6)").alias("last_total"),
     ).write.parquet(rows_path)
     manifest = {
         "headers": manifest["headers"] + new,

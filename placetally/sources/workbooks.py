@@ -10,6 +10,8 @@ omitted cell) and its 1-based ``row_no``, the form the geography jobs read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,13 +66,10 @@ def _unzip_udf():
     return pandas_udf(unzip, "struct<sheet:string,strings:string>")
 
 
-def _letters(n: int) -> list[str]:
-    return [chr(ord("A") + i) for i in range(n)]
-
-
-def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", columns: int = 7) -> DataFrame:
+def scan_workbooks(spark: SparkSession, folder: str, columns: Sequence[str], glob: str = "*.xlsx") -> DataFrame:
     """The first sheet of every workbook in ``folder``: ``file_name, row_no``
-    and cell text in columns ``a``.. (``columns`` of them)."""
+    and the cell text of the sheet ``columns`` asked for by their letters, such
+    as ``["A", "B", "AA"]``, in lower-case columns of the same names."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder)
     parts = files.select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
@@ -99,6 +98,6 @@ def scan_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", colum
             F.transform(F.filter("c", lambda c: F.regexp_extract(c["_r"], "^([A-Z]+)", 1) == letter), value),
             F.lit(1),
         ).alias(letter.lower())
-        for letter in _letters(columns)
+        for letter in map(str.upper, columns)
     ]
     return rows.select("file_name", F.col("_r").alias("row_no"), *cells)

@@ -106,11 +106,11 @@ def _workbook(rows: dict[int, list]) -> bytes:
 def test_workbook_cells(spark):
     folder = tempfile.mkdtemp(prefix="books-")
     with open(os.path.join(folder, "states.xlsx"), "wb") as out:
-        out.write(_workbook({1: ["Region code"], 3: [1, 0, "00", "  Rilmonzel Region "], 4: [None, 2, None, "Iowa"]}))
-    rows = {r.row_no: r for r in scan_workbooks(spark, folder).collect()}
+        out.write(_workbook({1: ["Region code"], 3: [1, 0, "00", "  Rilmonzel Region "], 4: [None, 2, None, "Iowa", None, None, None, "last"]}))
+    rows = {r.row_no: r for r in scan_workbooks(spark, folder, ["A", "B", "C", "D", "H"]).collect()}
     assert set(rows) == {1, 3, 4}
     assert (rows[3].a, rows[3].b, rows[3].c, rows[3].d) == ("1", "0", "00", "  Rilmonzel Region ")
-    assert (rows[4].a, rows[4].b, rows[4].d, rows[4].g) == (None, "2", "Iowa", None)
+    assert (rows[4].a, rows[4].b, rows[4].d, rows[4].h) == (None, "2", "Iowa", "last")
     assert rows[1].file_name == "states.xlsx"
 
 
