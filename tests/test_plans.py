@@ -6,7 +6,10 @@ import contextlib
 import io
 import re
 
+from pyspark.sql import functions as F
+
 from placetally.jobs import context
+from placetally.llm.copies import attach_groups
 from placetally.plans import facts
 from placetally.plans.feeds import daily_counts
 from placetally.sources.tables import read_table
@@ -48,3 +51,12 @@ def test_staged_scan_pushes_filters_and_prunes(spark, small):
     plan = physical(scan_staged_daily(read_table(spark, small, "staged_daily")).select("quantity"))
     assert "ReadSchema: struct<line_no:bigint,raw_line:string>" in plan
     assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)]" in plan
+
+
+def test_only_large_groups_are_sent_to_every_task(spark, tmp_path):
+    spark.range(3000).selectExpr("id % 1500 AS a", "id AS b").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    groups = rows.groupBy("a").agg(F.count("*").alias("copies"))
+    plan = physical(attach_groups(rows, groups, "a", 3000))
+    assert plan.count("BroadcastHashJoin") == 2
+    assert plan.count("SortMergeJoin") == 1
