@@ -84,9 +84,10 @@ def feed_state_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_daily_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Daily facts straight from the feeds and sheets, served as a view."""
+    counties = _county_geography(spark, folder)
     facts = feeds.feed_daily_facts(
-        daily_rows(spark, folder),
-        _county_geography(spark, folder),
+        daily_rows(spark, folder, counties),
+        counties,
         geography.build_state_geography(
             read_table(spark, folder, "state_sheet"), read_table(spark, folder, "state_codes")
         ),

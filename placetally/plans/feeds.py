@@ -269,15 +269,16 @@ def feed_state_daily_totals(daily: DataFrame) -> DataFrame:
 def feed_daily_facts(daily: DataFrame, county_geography: DataFrame, state_geography: DataFrame) -> DataFrame:
     """Daily facts straight from the feeds and the sheets: known counties with
     their state's region, division and postal code, cases and deaths joined on
-    county and day. All joins are inner."""
+    county and day. All joins are inner, and merge joins: Spark takes a feed's
+    array of totals for a single value and would send all days to every task."""
     counties = county_geography.join(
         state_geography.select("statefips", "regionname", "divisionname", "statecode"), "statefips"
     )
     cases = daily.filter(F.col("type") == "c").select(*KEYS, "reportdate", F.col("quantity").alias("cases"))
     deaths = daily.filter(F.col("type") == "d").select(*KEYS, "reportdate", F.col("quantity").alias("deaths"))
     return (
-        cases.join(counties, KEYS)
-        .join(deaths, KEYS + ["reportdate"])
+        cases.join(counties.hint("merge"), KEYS)
+        .join(deaths.hint("merge"), KEYS + ["reportdate"])
         .select(
             "regionname", "divisionname", "statefips", "statecode", "countyfips", "countyname",
             "reportdate", "cases", "deaths",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from placetally.jobs import context
 from placetally.llm.copies import attach_groups
 from placetally.plans import facts
-from placetally.plans.feeds import daily_counts
+from placetally.plans.feeds import daily_counts, feed_daily_facts, ingest_feeds
 from placetally.sources.tables import read_table
 
 
@@ -53,6 +53,24 @@ def test_staged_scan_pushes_filters_and_prunes(spark, small):
     assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,1)]" in plan
 
 
+def test_days_of_feeds_are_not_sent_to_every_task(spark, tmp_path):
+    feed = spark.sql("""SELECT '1001' AS county_fips, 'A County' AS county_name, 'AL' AS state, '1' AS state_fips,
+                        1L AS d_3_1_20, 3L AS d_3_2_20""")
+    feed.write.parquet(f"{tmp_path}/feed")
+    feed = spark.read.parquet(f"{tmp_path}/feed")
+    counties = spark.sql("SELECT '01' AS statefips, '01001' AS countyfips, 'A' AS countyname")
+    states = spark.sql("SELECT '01' AS statefips, 'South' AS regionname, 'East' AS divisionname, 'AL' AS statecode")
+    joined = feed_daily_facts(ingest_feeds(spark, feed, feed), counties, states)
+    assert sorted((r["cases"], r["deaths"]) for r in joined.collect()) == [(1, 1), (2, 2)]
+    lines = physical(joined).splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    days = [i for i, line in enumerate(lines) if "Generate inline" in line]
+    assert days
+    for i in days:
+        above = [lines[k] for k in range(i) if depths[k] < min(depths[k + 1:i + 1])]
+        assert not any("BroadcastExchange" in line for line in above)
+
+
 def test_only_large_groups_are_sent_to_every_task(spark, tmp_path):
     spark.range(3000).selectExpr("id % 1500 AS a", "id AS b").write.parquet(f"{tmp_path}/rows")
     rows = spark.read.parquet(f"{tmp_path}/rows")
