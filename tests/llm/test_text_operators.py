@@ -12,6 +12,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -41,7 +42,10 @@ def test_pieces_equal_the_library(spark):
         model = file.read()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     rng = random.Random(1)
-    texts = [None, "", " ", "a  b ", "▁x", "<s>", "ab" * 500, "a" * 999, *("".join(rng.choices("ab  é漢\n▁the.", k=40)) for _ in range(200))]
+    texts = [
+        None, "", " ", "a  b ", "▁x", "<s>", "ab" * 500, "a" * 999, " " * 14, " " * 3000 + "x",
+        *("".join(rng.choices("ab  é漢\n▁the.", k=40)) for _ in range(200)),
+    ]
     frame = spark.createDataFrame([(t,) for t in texts], "text string")
     ids = frame.select("text", piece_tokenizer.encode(F.col("text"), model).alias("ids"))
     for row in ids.withColumn("back", piece_tokenizer.decode(F.col("ids"), model)).collect():
@@ -49,6 +53,13 @@ def test_pieces_equal_the_library(spark):
         assert row["back"] == library.decode(row["ids"])
 
 
+def test_words_are_cut_where_no_piece_reaches_across():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        joined = piece_tokenizer.PieceModel(file.read()).joined
+    words = piece_tokenizer._words(pa.array(["then, then.\nthen", "", "▁é", "then"]), joined)
+    assert words.to_pylist() == [[" then", ",", " then", ".", "\n", "then"], [], ["  é"], [" then"]]
+
+
 def test_repeats_equal_brute_force():
     rng = random.Random(2)
     for _ in range(60):
