@@ -130,6 +130,14 @@ def test_repeated_passages_go_whole(spark):
     assert {row["doc_id"]: " ".join(row["text"].split()) for row in result} == {i: " ".join(text.split()) for i, text in left.items()}
 
 
+def test_passages_are_cut_once_when_the_result_is_filtered(spark, capsys):
+    rows = [(i, f"{words(random.Random(i), 20)}.\n{words(random.Random(9), 60)}.\n") for i in range(3)]
+    left = line_dedup.remove_repeats(spark.createDataFrame(rows, SCHEMA)).filter("removed_lines = 0 OR length(text) > 0")
+    left.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert sorted(row["removed_lines"] for row in left.collect()) == [0, 1, 1]
+
+
 @pytest.mark.parametrize("passage", [
     "这个城市的图书馆每天早上九点开门。读者可以免费借阅所有的书籍和杂志。",
     "図書館は毎朝九時に開きます。本と雑誌は誰でも無料で借りられます。",
